@@ -213,3 +213,20 @@ SELECT trade_date, open_price, high_price, low_price, close_price, volume, symbo
        TIMESTAMPTZ '{stamp}+00' AS loaded_at
 FROM rounded
 """
+
+
+# Reference SQL (DuckDB) for the enriched feed with the bundled jobs' fixed load stamp.
+def _default_enriched_sql() -> str:
+    from marketbars.functions.params import DEFAULT_RUN_TS
+
+    return enriched_bars_sql(DEFAULT_RUN_TS)
+
+
+ENRICHED_BARS_SQL = _default_enriched_sql()
+
+# Reference SQL: enriched bars in the 12 stored columns.
+PROJECT_STORED_SQL = f"""
+SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume,
+       pct_change, ma5, ma20, vol_ma5, signal
+FROM ({ENRICHED_BARS_SQL}) e
+"""
