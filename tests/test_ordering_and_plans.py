@@ -38,9 +38,6 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_dir, scratch):
     feed = read_feed(spark, root)
     cut = dt.datetime(2022, 1, 1, 12, tzinfo=dt.timezone.utc)
     landing = f"{scratch}/landing"
-    # Two landing chunks written in landing order, each with several files.
-    feed.where(F.col("landed_at") <= F.lit(cut)).repartition(3).write.parquet(f"{landing}/chunk=0")
-    feed.where(F.col("landed_at") > F.lit(cut)).repartition(3).write.parquet(f"{landing}/chunk=1")
 
     def fresh_target(name):
         target = StoreTarget(path=f"{scratch}/{name}")
@@ -48,7 +45,7 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_dir, scratch):
         return target
 
     plain = fresh_target("plain")
-    start_refresh(spark, landing, plain, f"{scratch}/ck-plain", DEFAULT_RUN_TS, 3).awaitTermination()
+    start_refresh(spark, table_path(root), plain, f"{scratch}/ck-plain", DEFAULT_RUN_TS).awaitTermination()
 
     class Stop(Exception):
         pass
@@ -58,11 +55,17 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_dir, scratch):
             raise Stop()
 
     restarted = fresh_target("restarted")
+    feed.where(F.col("landed_at") <= F.lit(cut)).repartition(3).write.parquet(f"{landing}/range=0")
     try:
-        start_refresh(spark, landing, restarted, f"{scratch}/ck", DEFAULT_RUN_TS, 3, on_batch=stop_after_first).awaitTermination()
+        start_refresh(spark, landing, restarted, f"{scratch}/ck", DEFAULT_RUN_TS, on_batch=stop_after_first).awaitTermination()
     except Exception:
         pass
-    start_refresh(spark, landing, restarted, f"{scratch}/ck", DEFAULT_RUN_TS, 3).awaitTermination()
+    feed.where(F.col("landed_at") > F.lit(cut)).repartition(3).write.parquet(f"{landing}/range=1")
+    start_refresh(spark, landing, restarted, f"{scratch}/ck", DEFAULT_RUN_TS).awaitTermination()
     assert spark_rows(read_target(spark, restarted)) == spark_rows(read_target(spark, plain))
     keys = read_target(spark, restarted).groupBy("symbol", "trade_date").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def table_path(root):
+    return os.path.join(root, "bar_feed.parquet")
