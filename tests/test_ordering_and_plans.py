@@ -12,10 +12,19 @@ from marketbars.operators.ordering import with_position
 
 
 def test_position_equals_global_row_number(spark):
-    df = spark.range(0, 5000, 1, 7).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id"))
+    df = spark.range(0, 50000, 1, 7).select(
+        ((F.col("id") * 7919) % 50021).alias("k"), F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("pad")
+    )
     got = with_position(df, [F.col("k").asc()]).collect()
     expected = df.withColumn("pos", F.row_number().over(Window.orderBy("k"))).collect()
-    assert [(r["pos"], r["k"]) for r in got] == [(r["pos"], r["k"]) for r in expected]
+    assert len(got) == len(expected)
+    assert [(r["pos"], r["k"], r["pad"]) for r in got] == [(r["pos"], r["k"], r["pad"]) for r in expected]
+
+
+def test_position_of_sorted_bars_counts_every_row(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    positions = [r["pos"] for r in jobs.sorted_bars(spark, root).collect()]
+    assert positions == list(range(1, jobs.dedup_keep_first(spark, root).count() + 1))
 
 
 def test_flagship_plan(spark, data_dir):
