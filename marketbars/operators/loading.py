@@ -91,14 +91,17 @@ def first_passing_rows(
     Spark broadcasts it only when its measured size allows.  The result
     keeps ``batch_col`` so callers can count inserts per batch.
     """
+    from marketbars.functions.columns import trend_signal
+
     passing = verdicts.where(F.col("passed")).select(batch_col, order_col)
     candidates = enriched.join(passing, batch_col)
     unseen = new_rows(candidates, stored_keys)
-    ordered = F.struct(F.col(order_col), *[F.col(c) for c in [batch_col, *ENRICHED_COLUMNS] if c not in ("symbol", "trade_date")])
-    first = unseen.groupBy("symbol", "trade_date").agg(F.min(ordered).alias("_first"))
-    return first.select(
-        "symbol", "trade_date", *[F.col(f"_first.{c}").alias(c) for c in [batch_col, *ENRICHED_COLUMNS] if c not in ("symbol", "trade_date")]
-    )
+    # min_by over fixed-width columns keeps the aggregation hash-based with
+    # map-side combining; the signal is derived again from the chosen averages.
+    carried = [c for c in [batch_col, *ENRICHED_COLUMNS] if c not in ("symbol", "trade_date", "signal")]
+    first = unseen.groupBy("symbol", "trade_date").agg(*[F.min_by(c, order_col).alias(c) for c in carried])
+    first = first.withColumn("signal", trend_signal("ma5", "ma20"))
+    return first.select("symbol", "trade_date", batch_col, *[c for c in ENRICHED_COLUMNS if c not in ("symbol", "trade_date")])
 
 
 def inserted_per_batch(first_rows: DataFrame, batch_col: str) -> DataFrame:
