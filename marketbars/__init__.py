@@ -1,0 +1 @@
+"""marketbars: clean, enrich, check and load daily market bars with Spark."""

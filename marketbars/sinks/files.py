@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.functions.params import INSERT_BATCH_ROWS
-from marketbars.schemas import STORED_COLUMNS, STORED_KEY_SCHEMA, STORED_SCHEMA
+from marketbars.schemas import STORED_COLUMNS, STORED_SCHEMA
 
 # CSV options shared by writer and reader.  Text is never trimmed, NULL is an
 # empty field, timestamps keep microseconds and their offset.
@@ -135,10 +135,6 @@ def read_target_keys(spark: SparkSession, target: StoreTarget, exclude_load: str
     return stored.select("symbol", F.col("trade_date").cast("date").alias("trade_date"))
 
 
-def empty_keys(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STORED_KEY_SCHEMA)
-
-
 def append_rows(rows: DataFrame, target: StoreTarget, load_id: str | None = None) -> str:
     """Append rows to the target in its 12 stored columns, without any duplicate check.
 
