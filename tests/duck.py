@@ -47,5 +47,9 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
     return rows(connect(root).sql(sql).fetchall())
 
 
+def duck_columns(root: str, sql: str) -> list[str]:
+    return list(connect(root).sql(sql).columns)
+
+
 def spark_rows(df) -> list[tuple]:
     return rows(tuple(r) for r in df.collect())

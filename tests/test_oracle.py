@@ -8,23 +8,18 @@ import pytest
 
 from marketbars import jobs
 from marketbars.oracle import oracle_queries
-from tests.duck import duck_rows, spark_rows
+from tests.duck import duck_columns, duck_rows, spark_rows
 
 QUERIES = oracle_queries()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    root = os.path.join(data_dir, "sf0.001")
-    got = spark_rows(getattr(jobs, name)(spark, root))
-    assert got == duck_rows(root, QUERIES[name])
-
-
-@pytest.mark.parametrize("name", ["enrich_bars", "validation_report", "new_rows", "bar_gaps", "top_movers", "delivery_audit"])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
-    root = os.path.join(data_dir, "odd")
-    got = spark_rows(getattr(jobs, name)(spark, root))
-    assert got == duck_rows(root, QUERIES[name])
+def test_job_matches_reference_sql(spark, data_dir, name, folder):
+    root = os.path.join(data_dir, folder)
+    df = getattr(jobs, name)(spark, root)
+    assert df.columns == duck_columns(root, QUERIES[name])
+    assert spark_rows(df) == duck_rows(root, QUERIES[name])
 
 
 def test_ordered_outputs_come_back_in_order(spark, small):
