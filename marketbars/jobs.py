@@ -395,6 +395,11 @@ def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_target(spark, target)
 
 
+def restated_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store with indicators recomputed over each symbol's stored history plus unseen feed bars."""
+    return loading.restate(read_stored(spark, root), enriched_feed(spark, root))
+
+
 def csv_backup(spark: SparkSession, root: str) -> DataFrame:
     """The whole enriched batch backed up as CSV (written twice: the second replaces the first), read back."""
     folder = work_folder(spark, "backup")

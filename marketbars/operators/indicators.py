@@ -177,13 +177,11 @@ def project_stored(enriched: DataFrame) -> DataFrame:
     return enriched.select(*STORED_COLUMNS)
 
 
-def enriched_bars_sql(run_ts: dt.datetime) -> str:
-    """Reference SQL (DuckDB dialect) for ``enrich`` over a view named bar_feed."""
-    from marketbars.operators.cleaning import CLEANED_BARS_SQL
-
+def indicator_sql(bars_sql: str, run_ts: dt.datetime) -> str:
+    """Reference SQL (DuckDB dialect): indicators over a relation of one bar per (symbol, trade_date)."""
     stamp = run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     return f"""
-WITH firsts AS ({CLEANED_BARS_SQL}),
+WITH firsts AS ({bars_sql}),
 windowed AS (
   SELECT *,
          lag(close_price) OVER w AS prev_close,
@@ -215,6 +213,13 @@ FROM rounded
 """
 
 
+def enriched_bars_sql(run_ts: dt.datetime) -> str:
+    """Reference SQL (DuckDB dialect) for ``enrich`` over a view named bar_feed."""
+    from marketbars.operators.cleaning import CLEANED_BARS_SQL
+
+    return indicator_sql(CLEANED_BARS_SQL, run_ts)
+
+
 # Reference SQL (DuckDB) for the enriched feed with the bundled jobs' fixed load stamp.
 def _default_enriched_sql() -> str:
     from marketbars.functions.params import DEFAULT_RUN_TS

@@ -54,6 +54,21 @@ def merge_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return keep.unionByName(batch.select(*STORED_COLUMNS))
 
 
+def restate(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The store with every symbol's indicators recomputed over its whole history.
+
+    The history is the stored bars (prices and volumes as stored, never
+    corrected) plus the new bars not stored yet.  Recomputing repairs the
+    warm-up holes and stale indicators an insert-only load leaves behind.
+    Each symbol's window holds at most one bar per trading day.
+    """
+    from marketbars.operators.indicators import add_indicators
+
+    values = ["symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume"]
+    history = stored.select(*values).unionByName(new_rows(new, stored).select(*values))
+    return add_indicators(history).select(*STORED_COLUMNS)
+
+
 def batch_failures(enriched: DataFrame, batch_col: str) -> DataFrame:
     """Per batch: the validation counts of its enriched rows and whether it passes.
 
@@ -122,7 +137,8 @@ def enrich_batches(raw: DataFrame, run_ts, batch_cols: Sequence[str]) -> DataFra
 
 
 def _loading_sql() -> dict[str, str]:
-    from marketbars.operators.indicators import ENRICHED_BARS_SQL, PROJECT_STORED_SQL
+    from marketbars.functions.params import DEFAULT_RUN_TS
+    from marketbars.operators.indicators import ENRICHED_BARS_SQL, PROJECT_STORED_SQL, indicator_sql
 
     e = f"({ENRICHED_BARS_SQL})"
     new = f"""
@@ -146,6 +162,10 @@ UNION ALL {stored} FROM {e} b""",
 WITH last AS (SELECT symbol, max(trade_date) AS last_stored FROM stock_daily WHERE trade_date IS NOT NULL GROUP BY symbol)
 SELECT n.symbol, n.trade_date, last.last_stored FROM ({new}) n JOIN last USING (symbol)
 WHERE n.trade_date IS NOT NULL AND n.trade_date < last.last_stored""",
+        "restated_store": f"""
+SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume,
+       pct_change, ma5, ma20, vol_ma5, signal
+FROM ({indicator_sql(f"SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM stock_daily UNION ALL SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM ({new}) n", DEFAULT_RUN_TS)}) r""",
         "csv_backup": ENRICHED_BARS_SQL,
         "csv_scan": ENRICHED_BARS_SQL,
     }
