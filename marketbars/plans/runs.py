@@ -223,8 +223,11 @@ def replay_runs(
             (F.coalesce(F.col("passed"), F.lit(True)) & F.col("rows_extracted").isNotNull()).alias("passed"),
         )
     )
-    first = loading.first_passing_rows(enriched, verdicts, "run_id", "seq", stored_keys)
+    run_count = deliveries.select("run_id").distinct().count()
+    first = loading.first_passing_rows(enriched, verdicts, "run_id", "seq", stored_keys, run_count)
     counts = loading.inserted_per_batch(first, "run_id")
+    if run_count <= loading.MAX_BROADCAST_BATCHES:
+        counts = F.broadcast(counts)
     reports = verdicts.join(counts, "run_id", "left").select(
         "seq",
         "run_id",
