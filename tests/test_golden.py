@@ -157,3 +157,50 @@ def test_coverage_reports_missing_and_fails_when_none(spark):
     assert cov == {"A.VN": (1, "ok"), "Z.VN": (0, "missing")}
     with pytest.raises(feed_sources.ExtractError):
         feed_sources.require_coverage(feed_sources.feed_coverage(feed, lists.where(F.col("ticker") == "Z.VN")))
+
+
+def test_raw_stage_round_trip_in_both_formats(spark, data_dir, scratch):
+    import os
+
+    from marketbars import jobs
+    from marketbars.schemas import RAW_BAR_SCHEMA
+    from marketbars.sinks.files import read_stage, write_stage
+    from tests.duck import spark_rows
+
+    raw = jobs.extract_bars(spark, os.path.join(data_dir, "odd"))
+    for fmt in ("parquet", "csv"):
+        path = f"{scratch}/raw-{fmt}"
+        write_stage(raw, path, fmt)
+        write_stage(raw, path, fmt)  # a second write replaces the first
+        back = read_stage(spark, path, RAW_BAR_SCHEMA, fmt, ("Volume",))
+        assert spark_rows(back) == spark_rows(raw)
+
+
+def test_malformed_csv_value_fails_the_read(spark, scratch):
+    path = f"{scratch}/bad.csv"
+    with open(path, "w") as f:
+        # Made-up stage file with a date that is not a date.
+        f.write("trade_date,open_price,high_price,low_price,close_price,volume,symbol,pct_change,ma5,ma20,vol_ma5,signal,loaded_at\n")
+        f.write("not-a-date,1,1,1,1,100.0,A,,,,,NEUTRAL,2026-01-01T00:00:00.000000Z\n")
+    with pytest.raises(Exception):
+        read_csv(spark, path, ENRICHED_SCHEMA, ("volume",)).collect()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, scratch):
+    import os
+
+    from marketbars import jobs
+    from tests.duck import spark_rows
+
+    root = os.path.join(data_dir, "sf0.001")
+    utc = {name: spark_rows(getattr(jobs, name)(spark, root)) for name in ("enrich_bars", "trade_date", "approx_symbols_per_day", "late_landings")}
+    write_csv(jobs.enrich_bars(spark, root), f"{scratch}/utc-backup")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Ho_Chi_Minh"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for name, expected in utc.items():
+                assert spark_rows(getattr(jobs, name)(spark, root)) == expected, (name, zone)
+            back = read_csv(spark, f"{scratch}/utc-backup", ENRICHED_SCHEMA, ("volume",))
+            assert spark_rows(back) == utc["enrich_bars"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
