@@ -146,3 +146,15 @@ SELECT ingest_seq, delivery_id, ticker, Date AS trade_date, Open AS open_price,
        Dividends, Stock_Splits, landed_at
 FROM bar_feed
 """
+
+
+def grouped_cleaned_sql(source_sql: str, group: str) -> str:
+    """Reference SQL: the first valid row per (group, symbol, trade_date) of landed rows tagged by ``group``."""
+    prepared = PREPARED_BARS_SQL.replace("SELECT ingest_seq,", f"SELECT {group}, ingest_seq,", 1).replace(
+        "FROM bar_feed", f"FROM ({source_sql}) tagged", 1
+    )
+    return f"""
+SELECT * FROM ({prepared}) p
+WHERE close_price IS NOT NULL AND volume IS NOT NULL AND close_price > 0
+QUALIFY row_number() OVER (PARTITION BY {group}, symbol, trade_date ORDER BY ingest_seq) = 1
+"""

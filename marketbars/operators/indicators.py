@@ -177,9 +177,15 @@ def project_stored(enriched: DataFrame) -> DataFrame:
     return enriched.select(*STORED_COLUMNS)
 
 
-def indicator_sql(bars_sql: str, run_ts: dt.datetime) -> str:
-    """Reference SQL (DuckDB dialect): indicators over a relation of one bar per (symbol, trade_date)."""
+def indicator_sql(bars_sql: str, run_ts: dt.datetime, group: str = "") -> str:
+    """Reference SQL (DuckDB dialect): indicators over a relation of one bar per (symbol, trade_date).
+
+    With ``group`` (a column name), bars are one per (group, symbol,
+    trade_date) and each group is enriched on its own.
+    """
     stamp = run_ts.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    part = f"{group}, symbol" if group else "symbol"
+    lead = f"{group}, " if group else ""
     return f"""
 WITH firsts AS ({bars_sql}),
 windowed AS (
@@ -191,10 +197,10 @@ windowed AS (
          sum(CAST(close_price AS DECIMAL(38, 18))) OVER w20 AS s20,
          sum(volume) OVER w5 AS v5
   FROM firsts
-  WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ASC NULLS LAST),
-         w5 AS (PARTITION BY symbol ORDER BY trade_date ASC NULLS LAST
+  WINDOW w AS (PARTITION BY {part} ORDER BY trade_date ASC NULLS LAST),
+         w5 AS (PARTITION BY {part} ORDER BY trade_date ASC NULLS LAST
                 ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
-         w20 AS (PARTITION BY symbol ORDER BY trade_date ASC NULLS LAST
+         w20 AS (PARTITION BY {part} ORDER BY trade_date ASC NULLS LAST
                  ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 ),
 rounded AS (
@@ -205,7 +211,7 @@ rounded AS (
          CASE WHEN n5 = 5 THEN round_even(v5 / 5.0, 0) + 0.0 END AS vol_ma5
   FROM windowed
 )
-SELECT trade_date, open_price, high_price, low_price, close_price, volume, symbol,
+SELECT {lead}trade_date, open_price, high_price, low_price, close_price, volume, symbol,
        pct_change, ma5, ma20, vol_ma5,
        CASE WHEN ma5 > ma20 THEN 'BUY' WHEN ma5 < ma20 THEN 'SELL' ELSE 'NEUTRAL' END AS signal,
        TIMESTAMPTZ '{stamp}+00' AS loaded_at

@@ -182,3 +182,41 @@ FROM ({indicator_sql(f"SELECT symbol, trade_date, open_price, high_price, low_pr
 
 
 LOADING_SQL = _loading_sql()
+
+
+def first_passing_sql(tagged_sql: str, batches_sql: str, group: str, run_ts) -> str:
+    """Reference SQL (DuckDB dialect) for a replay of batches against ``stock_daily``.
+
+    ``tagged_sql`` yields landed rows with a ``group`` column naming their
+    batch; ``batches_sql`` yields ``group, seq, rows_extracted`` for every
+    batch.  Defines ``enriched``, ``verdicts`` and ``firsts`` (the rows each
+    key's first passing batch inserts) for a query to follow.
+    """
+    from marketbars.operators.cleaning import grouped_cleaned_sql
+    from marketbars.operators.indicators import indicator_sql
+
+    enriched = indicator_sql(grouped_cleaned_sql(tagged_sql, group), run_ts, group)
+    return f"""
+WITH enriched AS ({enriched}),
+batches AS ({batches_sql}),
+checks AS (
+  SELECT {group},
+         count(*) FILTER (WHERE close_price <= 0) + count(*) FILTER (WHERE volume < 0)
+         + count(*) - count(DISTINCT (symbol, trade_date)) AS violations
+  FROM enriched GROUP BY {group}),
+verdicts AS (
+  SELECT b.{group}, b.seq, b.rows_extracted,
+         b.rows_extracted > 0 AND coalesce(c.violations, 0) = 0 AS passed
+  FROM batches b LEFT JOIN checks c USING ({group})),
+firsts AS (
+  SELECT e.*, v.seq FROM enriched e JOIN verdicts v USING ({group})
+  WHERE v.passed AND NOT EXISTS (
+    SELECT 1 FROM stock_daily s WHERE s.symbol = e.symbol AND s.trade_date IS NOT DISTINCT FROM e.trade_date)
+  QUALIFY row_number() OVER (PARTITION BY e.symbol, e.trade_date ORDER BY v.seq) = 1)
+"""
+
+
+STORED_SELECT_SQL = (
+    "SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, "
+    "pct_change, ma5, ma20, vol_ma5, signal"
+)

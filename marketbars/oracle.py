@@ -3,8 +3,8 @@
 Each statement reads the loader's tables registered as views under their
 own names (``bar_feed``, ``deliveries``, ``watchlist``, ``stock_daily``) and
 states what the job of the same name returns, with the jobs' fixed load
-stamp and as-of date.  Jobs whose result is approximate or depends on the
-order of runs have no entry.
+stamp and as-of date.  Jobs whose result is approximate, or is a single
+run's report, have no entry.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from marketbars.operators import analytics, cleaning, indicators, loading, monitoring, quality
+    from marketbars.plans import runs
     from marketbars.sources import feed
+    from marketbars.streaming import refresh
 
     e = f"({indicators.ENRICHED_BARS_SQL})"
     queries = {
@@ -40,6 +42,14 @@ FROM (SELECT ticker FROM bar_feed UNION SELECT ticker FROM watchlist) t""",
 SELECT DISTINCT Close AS x, round_even(Close * 100, 0) / 100 + 0.0 AS r2, round_even(Close, 0) + 0.0 AS r0
 FROM bar_feed WHERE Close IS NOT NULL AND NOT isnan(Close)""",
     }
-    for group in (quality.QUALITY_SQL, analytics.ANALYTICS_SQL, monitoring.MONITORING_SQL, feed.FEED_SQL, loading.LOADING_SQL):
+    for group in (
+        quality.QUALITY_SQL,
+        analytics.ANALYTICS_SQL,
+        monitoring.MONITORING_SQL,
+        feed.FEED_SQL,
+        loading.LOADING_SQL,
+        runs.REPLAY_SQL,
+        refresh.REFRESH_SQL,
+    ):
         queries.update(group)
     return queries

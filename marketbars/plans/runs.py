@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import loading
 from marketbars.operators.indicators import enrich
 from marketbars.operators.ordering import with_position
-from marketbars.operators.quality import ValidationError, first_failure, validation_report
+from marketbars.operators.quality import ValidationError, first_failure, validate, validation_report
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA, RUN_REPORT_SCHEMA
 from marketbars.sinks.files import (
     StoreTarget,
@@ -136,9 +136,7 @@ def run_with_report(
             raise _EmptyRun(f"run {run_id} landed no bars")
         enriched = enrich(raw, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            failure = first_failure(validation_report(enriched))
-            if failure:
-                raise ValidationError(*failure)
+            validate(enriched)
             result = insert_if_absent(spark, enriched, target, backup_folder)
             report.rows_inserted = result.rows_inserted
         finally:
@@ -253,3 +251,28 @@ def _raw_columns() -> dict:
         "Volume": F.col("Volume"),
         "symbol": symbol_from_ticker("ticker"),
     }
+
+
+def _replay_sql() -> dict[str, str]:
+    from marketbars.functions.params import DEFAULT_RUN_TS
+
+    tagged = "SELECT f.*, d.run_id FROM bar_feed f JOIN deliveries d USING (delivery_id)"
+    batches = """
+SELECT r.run_id, row_number() OVER (ORDER BY r.first_request, r.run_id) AS seq, coalesce(x.n, 0) AS rows_extracted
+FROM (SELECT run_id, min(requested_at) AS first_request FROM deliveries GROUP BY run_id) r
+LEFT JOIN (SELECT d.run_id, count(*) AS n FROM bar_feed f JOIN deliveries d USING (delivery_id) GROUP BY d.run_id) x
+  USING (run_id)"""
+    base = loading.first_passing_sql(tagged, batches, "run_id", DEFAULT_RUN_TS)
+    return {
+        "run_sequence_inserts": base
+        + """
+SELECT CAST(v.seq AS BIGINT) AS seq, v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+       CAST(v.rows_extracted AS BIGINT) AS rows_extracted,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS rows_inserted
+FROM verdicts v LEFT JOIN (SELECT run_id, count(*) AS n FROM firsts GROUP BY run_id) i USING (run_id)""",
+        "run_sequence_refresh": base
+        + f"{loading.STORED_SELECT_SQL} FROM stock_daily UNION ALL {loading.STORED_SELECT_SQL} FROM firsts",
+    }
+
+
+REPLAY_SQL = _replay_sql()
