@@ -79,7 +79,7 @@ def insert_if_absent(
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         backup = write_backup(batch, backup_folder) if backup_folder else None
-        keys = _keys_in_range(read_target_keys(spark, target), batch)
+        keys = loading.keys_in_range(read_target_keys(spark, target), batch)
         delta = loading.load_delta(batch, keys).first()
         n_batch, n_new = int(delta["batch_rows"]), int(delta["new_rows"])
         log.info("%s/%s rows are new", n_new, n_batch)
@@ -90,22 +90,18 @@ def insert_if_absent(
         batch.unpersist()
 
 
-def _keys_in_range(keys: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored keys that can match the batch: dated within its date range, or undated.
-
-    A run covers a few months while the store holds years, so bounding the
-    key scan lets Parquet skip row groups by their date statistics.
-    """
-    bounds = batch.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return keys.where(F.col("trade_date").isNull())
-    in_range = F.col("trade_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
-    return keys.where(in_range | F.col("trade_date").isNull())
+# A run fetches each watched ticker about once, so its fetch ids form a
+# short list.  Up to this many ids are pushed into the feed scan as an IN
+# filter, which lets Parquet skip row groups by their statistics.
+MAX_PUSHED_FETCH_IDS = 100_000
 
 
 def run_batch(feed: DataFrame, deliveries: DataFrame, run_id: int) -> DataFrame:
     """Every landed row of one run's fetches, replays included."""
     fetches = deliveries.where(F.col("run_id") == F.lit(run_id)).select("delivery_id")
+    ids = [r[0] for r in fetches.limit(MAX_PUSHED_FETCH_IDS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_FETCH_IDS:
+        return feed.where(F.col("delivery_id").isin(ids)) if ids else feed.limit(0)
     return feed.join(fetches, "delivery_id", "left_semi").select(*feed.columns)
 
 
