@@ -67,10 +67,18 @@ def raw_bars(feed: DataFrame, suffix: str = TICKER_SUFFIX) -> DataFrame:
 
 
 def extract_bars(feed: DataFrame, watchlist: DataFrame, list_name: str | None = None) -> DataFrame:
-    """The extract step: raw bars of the active watchlist; fails when no watched ticker has rows."""
+    """The extract step: raw bars of the active watchlist; fails when no watched ticker has rows.
+
+    One aggregate reports the extracted rows and distinct symbols and
+    doubles as the check for an empty extract.
+    """
+    import logging
+
     raw = raw_bars(scan_watchlist(feed, watchlist, list_name))
-    if raw.isEmpty():
+    summary = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")).first()
+    if summary["rows"] == 0:
         raise ExtractError("no watched ticker has landed bars")
+    logging.getLogger(__name__).info("extracted %s rows of %s symbols", summary["rows"], summary["symbols"])
     return raw
 
 
