@@ -27,3 +27,38 @@ def test_stream_refresh_matches_sequential_landing_days(spark, data_dir, folder)
     root = os.path.join(data_dir, folder)
     _, expected_store = sequential_loads(root, landing_day_batches(root), DEFAULT_RUN_TS)
     assert spark_rows(jobs.incremental_refresh(spark, root)) == rows(expected_store)
+
+
+def test_stream_refresh_holds_a_day_that_straddles_micro_batches(spark, data_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from marketbars.functions.columns import landing_batch_day
+    from marketbars.sinks.files import StoreTarget, append_rows, read_target
+    from marketbars.sources.tables import read_feed, read_stored
+    from marketbars.streaming.refresh import start_refresh
+
+    root = os.path.join(data_dir, "sf0.01")
+    feed = read_feed(spark, root)
+    # A landing day in which one ticker was fetched twice; cut between the two fetches,
+    # so that day's rows (and that ticker's bars) arrive in two micro-batches.
+    pair = (
+        feed.groupBy(landing_batch_day("landed_at").alias("day"), "ticker")
+        .agg(F.count_distinct("delivery_id").alias("n"), F.min("landed_at").alias("a"), F.max("landed_at").alias("b"))
+        .where(F.col("n") > 1)
+        .first()
+    )
+    if pair is None:
+        pytest.skip("no ticker is fetched twice within one landing day")
+    cut = pair["a"].replace(tzinfo=dt.timezone.utc) + (pair["b"] - pair["a"]) / 2
+    clock_times = iter([cut + dt.timedelta(minutes=1), dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)])
+    landing = f"{scratch}/landing"
+    target = StoreTarget(path=f"{scratch}/target")
+    append_rows(read_stored(spark, root), target, "initial")
+    feed.where(F.col("landed_at") <= F.lit(cut)).write.parquet(f"{landing}/part=0")
+    start_refresh(spark, landing, target, f"{scratch}/ck", DEFAULT_RUN_TS, clock=lambda: next(clock_times)).awaitTermination()
+    feed.where(F.col("landed_at") > F.lit(cut)).write.parquet(f"{landing}/part=1")
+    start_refresh(spark, landing, target, f"{scratch}/ck", DEFAULT_RUN_TS, clock=lambda: next(clock_times)).awaitTermination()
+    _, expected_store = sequential_loads(root, landing_day_batches(root), DEFAULT_RUN_TS)
+    assert spark_rows(read_target(spark, target)) == rows(expected_store)
