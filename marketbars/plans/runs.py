@@ -234,19 +234,7 @@ def replay_runs(
 
 def raw_bars_with(feed: DataFrame, *extra: str) -> DataFrame:
     """Raw bars of landed rows, carrying the batch columns ``extra`` in front."""
-    return feed.select(*extra, *[c.alias(n) for n, c in _raw_columns().items()])
-
-
-def _raw_columns() -> dict:
-    from marketbars.functions.columns import nan_to_null, symbol_from_ticker
-
-    return {
-        "ingest_seq": F.col("ingest_seq"),
-        "Date": F.col("Date"),
-        **{c: nan_to_null(c) for c in ("Open", "High", "Low", "Close")},
-        "Volume": F.col("Volume"),
-        "symbol": symbol_from_ticker("ticker"),
-    }
+    return raw_bars(feed, keep=extra)
 
 
 def _replay_sql() -> dict[str, str]:

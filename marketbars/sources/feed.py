@@ -55,9 +55,13 @@ def scan_lookback(feed: DataFrame, as_of: dt.date, months: int = LOOKBACK_MONTHS
     return pruned.where(day.between(start, end))
 
 
-def raw_bars(feed: DataFrame, suffix: str = TICKER_SUFFIX) -> DataFrame:
-    """Landed rows in the extract step's raw shape: values as landed except NaN becomes NULL."""
+def raw_bars(feed: DataFrame, suffix: str = TICKER_SUFFIX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed rows in the extract step's raw shape: values as landed except NaN becomes NULL.
+
+    Columns named in ``keep`` (such as a batch tag) are carried in front.
+    """
     return feed.select(
+        *keep,
         "ingest_seq",
         "Date",
         *[nan_to_null(c).alias(c) for c in ("Open", "High", "Low", "Close")],
