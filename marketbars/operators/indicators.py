@@ -41,21 +41,22 @@ def _frame(group: Sequence[str], n: int) -> Window:
     return bar_window(group).rowsBetween(-(n - 1), Window.currentRow)
 
 
-def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx: str) -> DataFrame:
+def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx: str, gate: str) -> DataFrame:
     """Add ``out`` = numerator / (n * 2**53) rounded to the nearest double, ties to even.
 
     ``numerator`` is an exact DECIMAL(38,0) column; ``approx`` a double
     column within a few units of the last place of the answer, used to fix
     the binary exponent e.  The 53-bit mantissa is floor(numerator / step)
     with step = n * 2**(e + 1), plus a half-even correction from the exact
-    remainder.  Intermediate columns are materialised one stage at a time
-    so that every sub-expression is evaluated once per row.  Values below
-    0.5 keep ``approx``.
+    remainder.  The integer arithmetic runs only on rows where ``gate`` is
+    true; elsewhere ``approx`` is kept.  Intermediate columns are
+    materialised one stage at a time so that every sub-expression is
+    evaluated once per row.  Values below 0.5 keep ``approx``.
     """
     t = f"_{out}"
-    a = F.col(approx)
+    a, on = F.col(approx), F.col(gate)
     e0 = F.floor(F.log2(a)).cast("int")
-    df = df.withColumn(f"{t}_e0", e0)
+    df = df.withColumn(f"{t}_e0", F.when(on, e0))
     e0c = F.col(f"{t}_e0")
     df = df.withColumn(
         f"{t}_e",
@@ -76,15 +77,22 @@ def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx
     up = (twice > step) | ((twice == step) & (F.pmod(q.cast("bigint"), F.lit(2)) == 1))
     mantissa = (q.cast("bigint") + F.when(up, 1).otherwise(0)).cast("double")
     exact = mantissa * F.pow(F.lit(2.0), e - F.lit(52))
-    df = df.withColumn(out, F.when(a.isNull(), F.lit(None).cast("double")).when(a >= F.lit(0.5), exact).otherwise(a))
+    df = df.withColumn(out, F.when(on & (a >= F.lit(0.5)), exact).otherwise(a))
     return df.drop(f"{t}_e0", f"{t}_e", f"{t}_step", f"{t}_q0", f"{t}_r0", f"{t}_q", f"{t}_twice")
 
 
+# The double approximation of a window mean is within a few units of the
+# last place of the exact mean.  Its 2-decimal rounding can only differ from
+# the exact one when mean * 100 lies this close (relative) to a half.
+_NEAR_HALF = 1e-9
+
+
 def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = mean of ``price`` over this row and the ``n - 1`` before it.
 
     NULL until ``n`` rows exist.  The window sums are exact longs; the mean
-    is the nearest double to their exact quotient.
+    is the nearest double to their exact quotient wherever that can change
+    the mean's 2-decimal rounding, and the double quotient elsewhere.
     """
     frame = _frame(group, n)
     p = F.col(price)
@@ -100,17 +108,23 @@ def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Se
     )
     ws, fs = F.col(f"{t}_whole"), F.col(f"{t}_frac")
     full = F.col(f"{t}_count") == F.lit(n)
-    df = df.withColumns(
-        {
-            # The exact window sum, scaled by 2**53, as a whole number.
-            f"{t}_num": (ws.cast(_INT) * F.lit(2**_FRACTION_BITS).cast(_INT) + fs.cast(_INT)).cast(_INT),
-            f"{t}_approx": F.when(
-                full, (ws.cast("double") + fs.cast("double") / F.lit(float(2**_FRACTION_BITS))) / F.lit(float(n))
-            ),
-        }
+    df = df.withColumn(
+        f"{t}_approx",
+        F.when(full, (ws.cast("double") + fs.cast("double") / F.lit(float(2**_FRACTION_BITS))) / F.lit(float(n))),
+    )
+    scaled = F.col(f"{t}_approx") * F.lit(100.0)
+    near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) <= F.lit(_NEAR_HALF) * (F.abs(scaled) + F.lit(1.0))
+    df = df.withColumn(f"{t}_near", F.coalesce(near_half, F.lit(False)))
+    df = df.withColumn(
+        # The exact window sum, scaled by 2**53, as a whole number (only where it is needed).
+        f"{t}_num",
+        F.when(
+            F.col(f"{t}_near"),
+            (ws.cast(_INT) * F.lit(2**_FRACTION_BITS).cast(_INT) + fs.cast(_INT)).cast(_INT),
+        ),
     )
-    df = _with_nearest_double(df, out, f"{t}_num", n, f"{t}_approx")
-    return df.drop(f"{t}_count", f"{t}_whole", f"{t}_frac", f"{t}_num", f"{t}_approx")
+    df = _with_nearest_double(df, out, f"{t}_num", n, f"{t}_approx", f"{t}_near")
+    return df.drop(f"{t}_count", f"{t}_whole", f"{t}_frac", f"{t}_num", f"{t}_approx", f"{t}_near")
 
 
 def pct_change(group: Sequence[str] = ()) -> Column:
