@@ -447,10 +447,10 @@ def latest_landed_run(spark: SparkSession, root: str) -> int:
     """The most recent run (by first request) whose fetches landed bars."""
     deliveries = read_deliveries(spark, root)
     landed = read_feed(spark, root).select("delivery_id").distinct()
-    runs_with_rows = deliveries.join(landed, "delivery_id", "left_semi").groupBy("run_id").agg(
-        F.min("requested_at").alias("first_request")
-    )
-    return int(runs_with_rows.orderBy(F.desc("first_request"), F.desc("run_id")).first()["run_id"])
+    landed_runs = deliveries.join(landed, "delivery_id", "left_semi").select("run_id").distinct()
+    runs = deliveries.groupBy("run_id").agg(F.min("requested_at").alias("first_request"))
+    latest = runs.join(landed_runs, "run_id", "left_semi").orderBy(F.desc("first_request"), F.desc("run_id"))
+    return int(latest.first()["run_id"])
 
 
 def run_with_report(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:

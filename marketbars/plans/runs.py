@@ -247,7 +247,22 @@ FROM (SELECT run_id, min(requested_at) AS first_request FROM deliveries GROUP BY
 LEFT JOIN (SELECT d.run_id, count(*) AS n FROM bar_feed f JOIN deliveries d USING (delivery_id) GROUP BY d.run_id) x
   USING (run_id)"""
     base = loading.first_passing_sql(tagged, batches, "run_id", DEFAULT_RUN_TS)
+    latest = """
+SELECT run_id FROM deliveries GROUP BY run_id
+HAVING bool_or(delivery_id IN (SELECT delivery_id FROM bar_feed))
+ORDER BY min(requested_at) DESC, run_id DESC LIMIT 1"""
+    one_run = loading.first_passing_sql(
+        f"{tagged} WHERE d.run_id = ({latest})",
+        f"SELECT run_id, 1 AS seq, count(*) AS rows_extracted FROM ({tagged} WHERE d.run_id = ({latest})) t GROUP BY run_id",
+        "run_id",
+        DEFAULT_RUN_TS,
+    )
     return {
+        "staged_run": one_run
+        + """
+SELECT v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+       CAST(v.rows_extracted AS BIGINT) AS rows_extracted, CAST((SELECT count(*) FROM firsts) AS BIGINT) AS rows_inserted
+FROM verdicts v""",
         "run_sequence_inserts": base
         + """
 SELECT CAST(v.seq AS BIGINT) AS seq, v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
