@@ -411,11 +411,9 @@ def csv_backup(spark: SparkSession, root: str) -> DataFrame:
 
 def backup_new_rows(spark: SparkSession, root: str) -> DataFrame:
     """CSV backup of only the new rows, written only when there are any; read back."""
-    rows = new_rows(spark, root)
-    if rows.isEmpty():
+    folder = runs.backup_new_rows(enriched_feed(spark, root), read_stored(spark, root), work_folder(spark, "backup-new"))
+    if folder is None:
         return spark.createDataFrame([], ENRICHED_SCHEMA)
-    folder = work_folder(spark, "backup-new")
-    write_backup(rows, folder)
     return read_csv(spark, folder, ENRICHED_SCHEMA, ("volume",))
 
 

@@ -96,6 +96,17 @@ def insert_if_absent(
 MAX_PUSHED_FETCH_IDS = 100_000
 
 
+def backup_new_rows(batch: DataFrame, stored_keys: DataFrame, folder: str) -> str | None:
+    """The older loader's backup: a CSV of only the new rows, written only when there are any.
+
+    Returns the backup's path, or None when nothing is new (and nothing is written).
+    """
+    rows = loading.new_rows(batch, stored_keys)
+    if rows.isEmpty():
+        return None
+    return write_backup(rows, folder)
+
+
 def run_batch(feed: DataFrame, deliveries: DataFrame, run_id: int) -> DataFrame:
     """Every landed row of one run's fetches, replays included."""
     fetches = deliveries.where(F.col("run_id") == F.lit(run_id)).select("delivery_id")

@@ -204,3 +204,40 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, scratch
             assert spark_rows(back) == utc["enrich_bars"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_backup_of_new_rows_only_when_there_are_any(spark, scratch):
+    import os
+
+    from marketbars.sinks.files import path_exists
+
+    batch = indicators.enrich(_feed(spark, [(1, "A.VN", "2025-01-02", 10.0, 10.0, 5)]), DEFAULT_RUN_TS)
+    keys = batch.select("symbol", "trade_date")
+    assert runs.backup_new_rows(batch, keys, f"{scratch}/none") is None
+    assert not path_exists(spark, f"{scratch}/none")
+    empty_keys = keys.limit(0)
+    path = runs.backup_new_rows(batch, empty_keys, f"{scratch}/some")
+    assert path and os.path.isdir(path)
+    assert read_csv(spark, path, ENRICHED_SCHEMA, ("volume",)).count() == 1
+
+
+def test_upsert_replaces_batch_keys_and_is_idempotent(spark):
+    from marketbars.operators.loading import merge_bars
+    from tests.duck import spark_rows
+
+    stored = _stored(spark, [("A", DAY0, 10.0), ("A", None, 7.0), ("B", DAY0, 1.0)])
+    batch = indicators.enrich(
+        _feed(spark, [(1, "A.VN", "2025-01-02", 99.0, 99.0, 5), (2, "A.VN", None, 8.0, 8.0, 5), (3, "C.VN", "2025-01-02", 3.0, 3.0, 5)]),
+        DEFAULT_RUN_TS,
+    )
+    once = merge_bars(stored, batch)
+    closes = {(r["symbol"], r["trade_date"]): r["close_price"] for r in once.collect()}
+    assert closes == {("A", DAY0): 99.0, ("A", None): 8.0, ("B", DAY0): 1.0, ("C", DAY0): 3.0}
+    assert spark_rows(merge_bars(once, batch)) == spark_rows(once)
+
+
+def test_absent_target_reads_as_empty(spark, scratch):
+    from marketbars.sinks.files import read_target_keys
+
+    keys = read_target_keys(spark, StoreTarget(path=f"{scratch}/missing"))
+    assert keys.count() == 0 and keys.columns == ["symbol", "trade_date"]
