@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,16 +29,24 @@ _CSV_OPTIONS = {
 }
 
 
-def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _error_condition(exc: AnalysisException) -> str | None:
+    getter = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    return getter() if getter else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-compatible file system."""
-    hpath, fs = _jvm_path(spark, path)
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists, on any file system Spark can read.
+
+    A file-source read checks its paths when it is defined, so an absent
+    path raises ``PATH_NOT_FOUND``; nothing is read.
+    """
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as exc:
+        if _error_condition(exc) == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -154,8 +163,10 @@ def append_rows(rows: DataFrame, target: StoreTarget, load_id: str | None = None
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file rather than a folder."""
-    hpath, fs = _jvm_path(spark, path)
-    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+    if not path_exists(spark, path):
+        return False
+    files = spark.read.format("text").load(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
