@@ -103,6 +103,8 @@ class StoreTarget:
     jdbc_url: str | None = None
     jdbc_table: str = "stock_daily"
     jdbc_properties: dict = field(default_factory=dict)
+    # At most this many concurrent database connections during an append.
+    jdbc_max_connections: int = 8
 
     @property
     def is_jdbc(self) -> bool:
@@ -149,12 +151,17 @@ def append_rows(rows: DataFrame, target: StoreTarget, load_id: str | None = None
 
     A folder target gets a new ``load`` partition (overwritten if the same
     load is redone).  A database target is appended over JDBC in batches of
-    500 rows per round trip.  Returns the load id.
+    500 rows per round trip, over at most ``jdbc_max_connections``
+    connections.  Returns the load id.
     """
     load_id = load_id or uuid.uuid4().hex
     stored = rows.select(*STORED_COLUMNS)
     if target.is_jdbc:
-        props = {"batchsize": str(INSERT_BATCH_ROWS), **target.jdbc_properties}
+        props = {
+            "batchsize": str(INSERT_BATCH_ROWS),
+            "numPartitions": str(target.jdbc_max_connections),
+            **target.jdbc_properties,
+        }
         stored.write.jdbc(target.jdbc_url, target.jdbc_table, mode="append", properties=props)
     else:
         stored.write.mode("overwrite").parquet(f"{target.path.rstrip('/')}/load={load_id}")
