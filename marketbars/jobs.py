@@ -482,6 +482,23 @@ def staged_run(spark: SparkSession, root: str, run_id: int | None = None) -> Dat
     )
 
 
+def watchlist_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The daily loader's run as of a date: watched tickers, trailing three months, into a copy of the store."""
+    target = _copy_of_store(spark, root, "watchlist-target")
+    status, extracted, inserted = runs.watchlist_run(
+        spark,
+        read_feed(spark, root),
+        read_watchlist(spark, root),
+        as_of,
+        DEFAULT_RUN_TS,
+        target,
+        work_folder(spark, "watchlist-backup"),
+    )
+    return spark.createDataFrame(
+        [(as_of, status, extracted, inserted)], "as_of date, status string, rows_extracted bigint, rows_inserted bigint"
+    )
+
+
 def run_sequence_inserts(spark: SparkSession, root: str) -> DataFrame:
     """Every run replayed in order against the store: what each run inserted."""
     result = runs.replay_runs(read_feed(spark, root), read_deliveries(spark, root), read_stored(spark, root), DEFAULT_RUN_TS)

@@ -163,6 +163,42 @@ class _EmptyRun(Exception):
     """A run whose fetches landed no bars."""
 
 
+def watchlist_run(
+    spark: SparkSession,
+    feed: DataFrame,
+    watchlist: DataFrame,
+    as_of: dt.date,
+    run_ts: dt.datetime,
+    target: StoreTarget,
+    backup_folder: str,
+) -> tuple[str, int, int]:
+    """One run the way the daily loader runs it: the active watchlist's trailing three months.
+
+    The landed bars of the watched tickers dated within the lookback up to
+    ``as_of`` are cleaned, enriched, validated, backed up and inserted where
+    unseen.  Returns ``(status, rows_extracted, rows_inserted)``; a failed
+    run writes nothing.
+    """
+    from marketbars.sources.feed import scan_lookback, scan_watchlist
+
+    raw = raw_bars(scan_lookback(scan_watchlist(feed, watchlist), as_of)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        extracted = raw.count()
+        if extracted == 0:
+            return "failed", 0, 0
+        enriched = enrich(raw, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            validate(enriched)
+            return "success", extracted, insert_if_absent(spark, enriched, target, backup_folder).rows_inserted
+        except ValidationError as exc:
+            log.warning("run as of %s failed: %s", as_of, exc)
+            return "failed", extracted, 0
+        finally:
+            enriched.unpersist()
+    finally:
+        raw.unpersist()
+
+
 def staged_extract(feed: DataFrame, deliveries: DataFrame, run_id: int, raw_stage: str, fmt: str = "parquet") -> int:
     """Extract job: write the run's raw bars to the raw stage; returns the extracted row count."""
     raw = raw_bars(run_batch(feed, deliveries, run_id))
@@ -268,7 +304,23 @@ ORDER BY min(requested_at) DESC, run_id DESC LIMIT 1"""
         "run_id",
         DEFAULT_RUN_TS,
     )
+    from marketbars.functions.params import DEFAULT_AS_OF
+
+    as_of = DEFAULT_AS_OF.isoformat()
+    watched = f"""
+SELECT f.*, 1 AS run FROM bar_feed f
+WHERE ticker IN (SELECT ticker FROM watchlist WHERE active) AND Date IS NOT NULL
+  AND CAST(substr(Date, 1, 10) AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 3 MONTH AS DATE) AND DATE '{as_of}'"""
+    daily = loading.first_passing_sql(
+        watched, f"SELECT 1 AS run, 1 AS seq, count(*) AS rows_extracted FROM ({watched}) w", "run", DEFAULT_RUN_TS
+    )
     return {
+        "watchlist_run": daily
+        + f"""
+SELECT DATE '{as_of}' AS as_of, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+       CAST(v.rows_extracted AS BIGINT) AS rows_extracted,
+       CAST(CASE WHEN v.passed THEN (SELECT count(*) FROM firsts) ELSE 0 END AS BIGINT) AS rows_inserted
+FROM verdicts v""",
         "staged_run": one_run
         + """
 SELECT v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
