@@ -19,13 +19,13 @@ from marketbars.session import build_session
 
 
 def available_jobs() -> dict:
-    """Public functions of ``marketbars.jobs`` that take ``(spark, root)``."""
+    """Public functions of ``marketbars.jobs`` that take ``(spark, root)`` and return a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"]:
+        signature = inspect.signature(fn)
+        if list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
             found[name] = fn
     return found
 

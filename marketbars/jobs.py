@@ -62,6 +62,7 @@ def project_ohlcv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row typed and renamed: symbol, trading date, prices with NaN as NULL, volume."""
     return cleaning.prepare_bars(read_feed(spark, root))
 
 
