@@ -294,6 +294,11 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.delivery_audit(read_feed(spark, root))
 
 
+def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Dividend and split events per symbol and ex-date, with how many fetches reported each."""
+    return analytics.corporate_actions(read_feed(spark, root))
+
+
 def run_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per run: fetch outcomes, tickers requested and rows landed."""
     return monitoring.run_coverage(read_deliveries(spark, root), read_feed(spark, root))

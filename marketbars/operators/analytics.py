@@ -208,11 +208,43 @@ def warmup_gaps(stored: DataFrame, long: int = 20) -> DataFrame:
     )
 
 
+def corporate_actions(feed: DataFrame) -> DataFrame:
+    """Dividend and split events per symbol and ex-date, as the fetches reported them.
+
+    These events are why later fetches back-adjust earlier prices.  Only the
+    few landed rows carrying an event are aggregated.
+    """
+    from marketbars.functions.columns import symbol_from_ticker, trade_date_from_text
+
+    events = feed.where(
+        F.col("Date").isNotNull() & ((F.col("Dividends") > 0) | (F.col("Stock_Splits") > 0))
+    ).select(
+        symbol_from_ticker("ticker").alias("symbol"),
+        trade_date_from_text("Date").alias("ex_date"),
+        "Dividends",
+        "Stock_Splits",
+        "delivery_id",
+        "landed_at",
+    )
+    return events.groupBy("symbol", "ex_date").agg(
+        F.max("Dividends").alias("dividend"),
+        F.max("Stock_Splits").alias("split"),
+        F.count_distinct("delivery_id").alias("fetches"),
+        F.min("landed_at").alias("first_landed"),
+    )
+
+
 def _analytics_sql() -> dict[str, str]:
     from marketbars.operators.indicators import ENRICHED_BARS_SQL
 
     e = f"({ENRICHED_BARS_SQL})"
     return {
+        "corporate_actions": """
+SELECT replace(ticker, '.VN', '') AS symbol, CAST(substr(Date, 1, 10) AS DATE) AS ex_date,
+       max(Dividends) AS dividend, max(Stock_Splits) AS split,
+       CAST(count(DISTINCT delivery_id) AS BIGINT) AS fetches, min(landed_at) AS first_landed
+FROM bar_feed WHERE Date IS NOT NULL AND (Dividends > 0 OR Stock_Splits > 0)
+GROUP BY 1, 2""",
         "latest_signal": f"""
 SELECT symbol, trade_date, close_price, ma5, ma20, signal FROM {e} x
 WHERE trade_date IS NOT NULL
