@@ -93,3 +93,19 @@ def differs(a: Column | str, b: Column | str, tolerance: float | None = None) ->
         return ~x.eqNullSafe(y)
     one_null = x.isNull() != y.isNull()
     return one_null | (x.isNotNull() & y.isNotNull() & (F.abs(x - y) > F.lit(tolerance)))
+
+
+# Reference SQL (DuckDB dialect): every distinct ticker of the feed and the watchlists with its symbol.
+NORMALIZE_SYMBOL_SQL = """
+SELECT ticker, replace(ticker, '.VN', '') AS symbol
+FROM (SELECT ticker FROM bar_feed UNION SELECT ticker FROM watchlist) t
+"""
+
+# Reference SQL: every distinct date text of the feed with the trading date it names.
+TRADE_DATE_SQL = "SELECT DISTINCT Date, CAST(substr(Date, 1, 10) AS DATE) AS trade_date FROM bar_feed"
+
+# Reference SQL: every distinct landed close with its two-decimal and whole-number half-even roundings.
+ROUND_HALF_EVEN_SQL = """
+SELECT DISTINCT Close AS x, round_even(Close * 100, 0) / 100 + 0.0 AS r2, round_even(Close, 0) + 0.0 AS r0
+FROM bar_feed WHERE Close IS NOT NULL AND NOT isnan(Close)
+"""

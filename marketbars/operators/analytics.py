@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import differs, trend_signal
+from marketbars.operators.indicators import ENRICHED_BARS_SQL
+from marketbars.operators.loading import NEW_ROWS_SQL
 
 # Percentile accuracy: rank error at most n / 10000, far inside 1% of n.
 _PERCENTILE_ACCURACY = 10_000
@@ -234,56 +236,78 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _analytics_sql() -> dict[str, str]:
-    from marketbars.operators.indicators import ENRICHED_BARS_SQL
+_ENRICHED = f"({ENRICHED_BARS_SQL})"
 
-    e = f"({ENRICHED_BARS_SQL})"
-    return {
-        "corporate_actions": """
+# Reference SQL (DuckDB dialect): dividend and split events per symbol and ex-date.
+CORPORATE_ACTIONS_SQL = """
 SELECT replace(ticker, '.VN', '') AS symbol, CAST(substr(Date, 1, 10) AS DATE) AS ex_date,
        max(Dividends) AS dividend, max(Stock_Splits) AS split,
        CAST(count(DISTINCT delivery_id) AS BIGINT) AS fetches, min(landed_at) AS first_landed
 FROM bar_feed WHERE Date IS NOT NULL AND (Dividends > 0 OR Stock_Splits > 0)
-GROUP BY 1, 2""",
-        "latest_signal": f"""
-SELECT symbol, trade_date, close_price, ma5, ma20, signal FROM {e} x
+GROUP BY 1, 2
+"""
+
+# Reference SQL: each symbol's latest dated bar.
+LATEST_SIGNAL_SQL = f"""
+SELECT symbol, trade_date, close_price, ma5, ma20, signal FROM {_ENRICHED} x
 WHERE trade_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1""",
-        "signal_changes": f"""
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1
+"""
+
+# Reference SQL: bars whose signal differs from the symbol's previous dated bar.
+SIGNAL_CHANGES_SQL = f"""
 SELECT symbol, trade_date, prev_signal, signal FROM (
   SELECT symbol, trade_date, signal, lag(signal) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_signal
-  FROM {e} x WHERE trade_date IS NOT NULL) t
-WHERE prev_signal IS NOT NULL AND prev_signal <> signal""",
-        "signal_breadth": f"""
+  FROM {_ENRICHED} x WHERE trade_date IS NOT NULL) t
+WHERE prev_signal IS NOT NULL AND prev_signal <> signal
+"""
+
+# Reference SQL: symbols per trend state and trading day.
+SIGNAL_BREADTH_SQL = f"""
 SELECT trade_date,
        CAST(count(*) FILTER (WHERE signal = 'BUY') AS BIGINT) AS buy,
        CAST(count(*) FILTER (WHERE signal = 'SELL') AS BIGINT) AS sell,
        CAST(count(*) FILTER (WHERE signal = 'NEUTRAL') AS BIGINT) AS neutral,
        CAST(count(*) AS BIGINT) AS symbols
-FROM {e} x WHERE trade_date IS NOT NULL GROUP BY trade_date""",
-        "top_movers": f"""
+FROM {_ENRICHED} x WHERE trade_date IS NOT NULL GROUP BY trade_date
+"""
+
+# Reference SQL: the 10 largest percent gains per trading day.
+TOP_MOVERS_SQL = f"""
 SELECT trade_date, CAST(rank AS INTEGER) AS rank, symbol, pct_change FROM (
   SELECT trade_date, symbol, pct_change,
          row_number() OVER (PARTITION BY trade_date ORDER BY pct_change DESC, symbol) AS rank
-  FROM {e} x WHERE trade_date IS NOT NULL AND pct_change IS NOT NULL) t
-WHERE rank <= 10""",
-        "symbol_summary": f"""
+  FROM {_ENRICHED} x WHERE trade_date IS NOT NULL AND pct_change IS NOT NULL) t
+WHERE rank <= 10
+"""
+
+# Reference SQL: span, size, last close and mean volume per symbol.
+SYMBOL_SUMMARY_SQL = f"""
 SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, CAST(count(*) AS BIGINT) AS bars,
        arg_max(close_price, trade_date) AS last_close, avg(volume) AS avg_volume
-FROM {e} x GROUP BY symbol""",
-        "bar_gaps": f"""
-WITH d AS (SELECT symbol, trade_date FROM {e} x WHERE trade_date IS NOT NULL),
+FROM {_ENRICHED} x GROUP BY symbol
+"""
+
+# Reference SQL: calendar days missing between consecutive bars of a symbol.
+BAR_GAPS_SQL = f"""
+WITH d AS (SELECT symbol, trade_date FROM {_ENRICHED} x WHERE trade_date IS NOT NULL),
      cal AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS n FROM (SELECT DISTINCT trade_date FROM d)),
      p AS (SELECT symbol, lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS from_date, trade_date AS to_date FROM d)
 SELECT symbol, from_date, to_date, CAST(c2.n - c1.n - 1 AS BIGINT) AS missing_days
 FROM p JOIN cal c1 ON c1.trade_date = p.from_date JOIN cal c2 ON c2.trade_date = p.to_date
-WHERE c2.n - c1.n - 1 > 0""",
-        "stored_drift": f"""
+WHERE c2.n - c1.n - 1 > 0
+"""
+
+# Reference SQL: stored bars whose close or volume differs from the cleaned feed.
+STORED_DRIFT_SQL = f"""
 SELECT f.symbol, f.trade_date, s.close_price AS stored_close, f.close_price AS feed_close,
        s.volume AS stored_volume, f.volume AS feed_volume
-FROM {e} f JOIN stock_daily s ON f.symbol = s.symbol AND f.trade_date = s.trade_date
-WHERE s.close_price IS DISTINCT FROM f.close_price OR s.volume IS DISTINCT FROM f.volume""",
-        "indicator_restatement": f"""
+FROM {_ENRICHED} f JOIN stock_daily s ON f.symbol = s.symbol AND f.trade_date = s.trade_date
+WHERE s.close_price IS DISTINCT FROM f.close_price OR s.volume IS DISTINCT FROM f.volume
+"""
+
+# Reference SQL: stored bars whose indicators differ from those over the whole cleaned feed.
+INDICATOR_RESTATEMENT_SQL = f"""
 WITH p AS (
   SELECT f.symbol, f.trade_date,
          list_filter([
@@ -293,15 +317,22 @@ WITH p AS (
            CASE WHEN (s.vol_ma5 IS NULL) <> (f.vol_ma5 IS NULL) OR abs(s.vol_ma5 - f.vol_ma5) > 0.001 THEN 'vol_ma5' END,
            CASE WHEN s.signal IS DISTINCT FROM f.signal THEN 'signal' END], lambda x: x IS NOT NULL) AS changed,
          s.ma20 AS stored_ma20, f.ma20 AS feed_ma20, s.signal AS stored_signal, f.signal AS feed_signal
-  FROM {e} f JOIN stock_daily s ON f.symbol = s.symbol AND f.trade_date = s.trade_date)
-SELECT * FROM p WHERE len(changed) > 0""",
-        "warmup_gaps": """
+  FROM {_ENRICHED} f JOIN stock_daily s ON f.symbol = s.symbol AND f.trade_date = s.trade_date)
+SELECT * FROM p WHERE len(changed) > 0
+"""
+
+# Reference SQL: stored bars without a 20-bar average although 19 earlier bars are stored.
+WARMUP_GAPS_SQL = """
 SELECT symbol, trade_date, prior_bars FROM (
   SELECT symbol, trade_date, ma20,
          CAST(rank() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS BIGINT) AS prior_bars
   FROM stock_daily WHERE trade_date IS NOT NULL) t
-WHERE ma20 IS NULL AND prior_bars >= 19""",
-    }
-
+WHERE ma20 IS NULL AND prior_bars >= 19
+"""
 
-ANALYTICS_SQL = _analytics_sql()
+# Reference SQL: new bars dated before their symbol's latest stored bar.
+LATE_INSERTS_SQL = f"""
+WITH last AS (SELECT symbol, max(trade_date) AS last_stored FROM stock_daily WHERE trade_date IS NOT NULL GROUP BY symbol)
+SELECT n.symbol, n.trade_date, last.last_stored FROM ({NEW_ROWS_SQL}) n JOIN last USING (symbol)
+WHERE n.trade_date IS NOT NULL AND n.trade_date < last.last_stored
+"""

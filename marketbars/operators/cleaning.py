@@ -133,6 +133,15 @@ WHERE close_price IS NOT NULL AND volume IS NOT NULL AND close_price > 0
 QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingest_seq) = 1
 """
 
+# Reference SQL: one valid row per key (the cleaned bars).
+DEDUP_KEEP_FIRST_SQL = CLEANED_BARS_SQL
+
+# Reference SQL: the cleaned bars in symbol then date order (NULL dates last) with their position.
+SORTED_BARS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY symbol, trade_date NULLS LAST) AS BIGINT) AS pos, *
+FROM ({CLEANED_BARS_SQL}) c
+"""
+
 # Reference SQL: landed rows in the raw bar shape.
 PROJECT_OHLCV_SQL = """
 SELECT Date, Open, High, Low, Close, Volume, replace(ticker, '.VN', '') AS symbol, ingest_seq

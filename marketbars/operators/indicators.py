@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.functions.columns import round_half_even, trend_signal
-from marketbars.functions.params import LONG_WINDOW, SHORT_WINDOW, VOLUME_WINDOW
-from marketbars.operators.cleaning import clean_bars, prepare_bars
+from marketbars.functions.params import DEFAULT_RUN_TS, LONG_WINDOW, SHORT_WINDOW, VOLUME_WINDOW
+from marketbars.operators.cleaning import CLEANED_BARS_SQL, clean_bars, prepare_bars
 from marketbars.schemas import ENRICHED_COLUMNS, STORED_COLUMNS
 
 # Window means of prices are computed from exact integer sums and rounded to
@@ -235,19 +235,11 @@ FROM rounded
 
 def enriched_bars_sql(run_ts: dt.datetime) -> str:
     """Reference SQL (DuckDB dialect) for ``enrich`` over a view named bar_feed."""
-    from marketbars.operators.cleaning import CLEANED_BARS_SQL
-
     return indicator_sql(CLEANED_BARS_SQL, run_ts)
 
 
-# Reference SQL (DuckDB) for the enriched feed with the bundled jobs' fixed load stamp.
-def _default_enriched_sql() -> str:
-    from marketbars.functions.params import DEFAULT_RUN_TS
-
-    return enriched_bars_sql(DEFAULT_RUN_TS)
-
-
-ENRICHED_BARS_SQL = _default_enriched_sql()
+# Reference SQL (DuckDB dialect) for the enriched feed, with the bundled jobs' fixed load stamp.
+ENRICHED_BARS_SQL = enriched_bars_sql(DEFAULT_RUN_TS)
 
 # Reference SQL: enriched bars in the 12 stored columns.
 PROJECT_STORED_SQL = f"""
@@ -255,3 +247,21 @@ SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volum
        pct_change, ma5, ma20, vol_ma5, signal
 FROM ({ENRICHED_BARS_SQL}) e
 """
+
+# Reference SQL: how many enriched rows carry each load stamp.
+LOADED_AT_SQL = f"SELECT loaded_at, CAST(count(*) AS BIGINT) AS rows FROM ({ENRICHED_BARS_SQL}) e GROUP BY loaded_at"
+
+# Reference SQL: percent change per bar.
+PCT_CHANGE_SQL = f"SELECT symbol, trade_date, close_price, pct_change FROM ({ENRICHED_BARS_SQL}) e"
+
+# Reference SQL: 5-bar moving average of close per bar.
+MA5_SQL = f"SELECT symbol, trade_date, close_price, ma5 FROM ({ENRICHED_BARS_SQL}) e"
+
+# Reference SQL: 20-bar moving average of close per bar.
+MA20_SQL = f"SELECT symbol, trade_date, close_price, ma20 FROM ({ENRICHED_BARS_SQL}) e"
+
+# Reference SQL: 5-bar mean volume per bar.
+VOL_MA5_SQL = f"SELECT symbol, trade_date, volume, vol_ma5 FROM ({ENRICHED_BARS_SQL}) e"
+
+# Reference SQL: trend signal per bar.
+TREND_SIGNAL_SQL = f"SELECT symbol, trade_date, ma5, ma20, signal FROM ({ENRICHED_BARS_SQL}) e"

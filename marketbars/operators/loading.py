@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.params import DEFAULT_RUN_TS
+from marketbars.operators.indicators import ENRICHED_BARS_SQL, PROJECT_STORED_SQL, add_indicators, enrich, indicator_sql
 from marketbars.schemas import ENRICHED_COLUMNS, STORED_COLUMNS
 
 
@@ -76,8 +78,6 @@ def restate(stored: DataFrame, new: DataFrame) -> DataFrame:
     warm-up holes and stale indicators an insert-only load leaves behind.
     Each symbol's window holds at most one bar per trading day.
     """
-    from marketbars.operators.indicators import add_indicators
-
     values = ["symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume"]
     history = stored.select(*values).unionByName(new_rows(new, stored).select(*values))
     return add_indicators(history).select(*STORED_COLUMNS)
@@ -155,47 +155,52 @@ def stored_after(stored: DataFrame, first_rows: DataFrame) -> DataFrame:
 
 def enrich_batches(raw: DataFrame, run_ts, batch_cols: Sequence[str]) -> DataFrame:
     """Enrich each batch alone, as if it were the only data of its load."""
-    from marketbars.operators.indicators import enrich
-
     return enrich(raw, run_ts, group=tuple(batch_cols))
 
 
-def _loading_sql() -> dict[str, str]:
-    from marketbars.functions.params import DEFAULT_RUN_TS
-    from marketbars.operators.indicators import ENRICHED_BARS_SQL, PROJECT_STORED_SQL, indicator_sql
+_ENRICHED = f"({ENRICHED_BARS_SQL})"
 
-    e = f"({ENRICHED_BARS_SQL})"
-    new = f"""
-SELECT * FROM {e} b
+# Select list of the 12 stored columns, for reference SQL.
+STORED_SELECT_SQL = (
+    "SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, "
+    "pct_change, ma5, ma20, vol_ma5, signal"
+)
+
+# Reference SQL (DuckDB dialect): enriched bars whose key is not stored, NULL dates matching.
+NEW_ROWS_SQL = f"""
+SELECT * FROM {_ENRICHED} b
 WHERE NOT EXISTS (SELECT 1 FROM stock_daily s
-                  WHERE s.symbol = b.symbol AND s.trade_date IS NOT DISTINCT FROM b.trade_date)"""
-    stored = "SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, pct_change, ma5, ma20, vol_ma5, signal"
-    return {
-        "new_rows": new,
-        "backup_new_rows": new,
-        "load_delta": f"SELECT CAST((SELECT count(*) FROM {e} x) AS BIGINT) AS batch_rows, CAST((SELECT count(*) FROM ({new}) n) AS BIGINT) AS new_rows",
-        "insert_if_absent": f"SELECT CAST((SELECT count(*) FROM {e} x) AS BIGINT) AS rows_in_batch, CAST((SELECT count(*) FROM ({new}) n) AS BIGINT) AS rows_inserted",
-        "initial_load": PROJECT_STORED_SQL,
-        "table_append": f"{stored} FROM stock_daily UNION ALL {stored} FROM ({new}) n",
-        "upsert_bars": f"""
-{stored} FROM stock_daily s
-WHERE NOT EXISTS (SELECT 1 FROM {e} b WHERE s.symbol = b.symbol AND s.trade_date IS NOT DISTINCT FROM b.trade_date)
-UNION ALL {stored} FROM {e} b""",
-        "stored_keys": "SELECT symbol, trade_date FROM stock_daily",
-        "late_inserts": f"""
-WITH last AS (SELECT symbol, max(trade_date) AS last_stored FROM stock_daily WHERE trade_date IS NOT NULL GROUP BY symbol)
-SELECT n.symbol, n.trade_date, last.last_stored FROM ({new}) n JOIN last USING (symbol)
-WHERE n.trade_date IS NOT NULL AND n.trade_date < last.last_stored""",
-        "restated_store": f"""
-SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume,
-       pct_change, ma5, ma20, vol_ma5, signal
-FROM ({indicator_sql(f"SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM stock_daily UNION ALL SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM ({new}) n", DEFAULT_RUN_TS)}) r""",
-        "csv_backup": ENRICHED_BARS_SQL,
-        "csv_scan": ENRICHED_BARS_SQL,
-    }
-
-
-LOADING_SQL = _loading_sql()
+                  WHERE s.symbol = b.symbol AND s.trade_date IS NOT DISTINCT FROM b.trade_date)
+"""
+
+# Reference SQL: batch rows and how many are new.
+LOAD_DELTA_SQL = f"""
+SELECT CAST((SELECT count(*) FROM {_ENRICHED} x) AS BIGINT) AS batch_rows,
+       CAST((SELECT count(*) FROM ({NEW_ROWS_SQL}) n) AS BIGINT) AS new_rows
+"""
+
+# Reference SQL: the store built from the whole enriched feed when none existed.
+INITIAL_LOAD_SQL = PROJECT_STORED_SQL
+
+# Reference SQL: the store after one unchecked append of the new rows.
+TABLE_APPEND_SQL = f"{STORED_SELECT_SQL} FROM stock_daily UNION ALL {STORED_SELECT_SQL} FROM ({NEW_ROWS_SQL}) n"
+
+# Reference SQL: the store after a true upsert of the enriched feed.
+UPSERT_BARS_SQL = f"""
+{STORED_SELECT_SQL} FROM stock_daily s
+WHERE NOT EXISTS (SELECT 1 FROM {_ENRICHED} b WHERE s.symbol = b.symbol AND s.trade_date IS NOT DISTINCT FROM b.trade_date)
+UNION ALL {STORED_SELECT_SQL} FROM {_ENRICHED} b
+"""
+
+# Reference SQL: the store with indicators recomputed over stored history plus unseen feed bars.
+RESTATED_STORE_SQL = f"""
+{STORED_SELECT_SQL}
+FROM ({indicator_sql(
+    "SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM stock_daily "
+    f"UNION ALL SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM ({NEW_ROWS_SQL}) n",
+    DEFAULT_RUN_TS,
+)}) r
+"""
 
 
 def first_passing_sql(tagged_sql: str, batches_sql: str, group: str, run_ts) -> str:
@@ -207,7 +212,6 @@ def first_passing_sql(tagged_sql: str, batches_sql: str, group: str, run_ts) ->
     key's first passing batch inserts) for a query to follow.
     """
     from marketbars.operators.cleaning import grouped_cleaned_sql
-    from marketbars.operators.indicators import indicator_sql
 
     enriched = indicator_sql(grouped_cleaned_sql(tagged_sql, group), run_ts, group)
     return f"""
@@ -229,8 +233,3 @@ firsts AS (
   QUALIFY row_number() OVER (PARTITION BY e.symbol, e.trade_date ORDER BY v.seq) = 1)
 """
 
-
-STORED_SELECT_SQL = (
-    "SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume, "
-    "pct_change, ma5, ma20, vol_ma5, signal"
-)

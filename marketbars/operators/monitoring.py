@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import exchange_date, trade_date_from_text
+from marketbars.operators.cleaning import PREPARED_BARS_SQL
 from marketbars.operators.ordering import with_position
 
 
@@ -135,10 +136,8 @@ def late_landings(feed: DataFrame, max_lag: int = 3) -> DataFrame:
     return lagged.dropDuplicates(["ingest_seq"])
 
 
-def _monitoring_sql() -> dict[str, str]:
-    from marketbars.operators.cleaning import PREPARED_BARS_SQL
-
-    audit = """
+# Reference SQL (DuckDB dialect): rows, replays and defects per fetch.
+DELIVERY_AUDIT_SQL = """
 SELECT delivery_id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) - count(DISTINCT ingest_seq) AS BIGINT) AS replayed,
        CAST(count(*) FILTER (WHERE Close IS NULL OR isnan(Close)) AS BIGINT) AS missing_close,
@@ -146,11 +145,11 @@ SELECT delivery_id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE Volume IS NULL) AS BIGINT) AS missing_volume,
        CAST(count(*) FILTER (WHERE Volume < 0) AS BIGINT) AS negative_volume,
        CAST(count(DISTINCT CAST(substr(Date, 1, 10) AS DATE)) AS BIGINT) AS dates
-FROM bar_feed GROUP BY delivery_id"""
-    return {
-        "delivery_audit": audit,
-        "stream_delivery_audit": audit,
-        "run_coverage": """
+FROM bar_feed GROUP BY delivery_id
+"""
+
+# Reference SQL: fetch outcomes, tickers and rows landed per run.
+RUN_COVERAGE_SQL = """
 WITH landed AS (SELECT delivery_id, count(*) AS n FROM bar_feed GROUP BY delivery_id)
 SELECT run_id, CAST(count(*) AS BIGINT) AS fetches,
        CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
@@ -159,8 +158,11 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS fetches,
        CAST(count(DISTINCT ticker) AS BIGINT) AS tickers,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_landed,
        min(requested_at) AS first_request
-FROM deliveries d LEFT JOIN landed l USING (delivery_id) GROUP BY run_id""",
-        "fetch_failures": """
+FROM deliveries d LEFT JOIN landed l USING (delivery_id) GROUP BY run_id
+"""
+
+# Reference SQL: failed and empty fetches, retries and the latest error per requested ticker.
+FETCH_FAILURES_SQL = """
 WITH e AS (SELECT ticker, error_text, requested_at FROM deliveries WHERE status = 'error'
            QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY requested_at DESC, delivery_id DESC) = 1),
      a AS (SELECT ticker,
@@ -170,34 +172,24 @@ WITH e AS (SELECT ticker, error_text, requested_at FROM deliveries WHERE status
                   count(*) FILTER (WHERE status <> 'ok') AS not_ok
            FROM deliveries GROUP BY ticker)
 SELECT a.ticker, errors, empties, retried, e.error_text AS last_error, e.requested_at AS last_error_at
-FROM a LEFT JOIN e USING (ticker) WHERE not_ok > 0""",
-        "bar_revisions": f"""
+FROM a LEFT JOIN e USING (ticker) WHERE not_ok > 0
+"""
+
+# Reference SQL: bars delivered with conflicting values and the close first-row-wins kept.
+BAR_REVISIONS_SQL = f"""
 SELECT symbol, trade_date, CAST(count(DISTINCT (close_price, volume)) AS BIGINT) AS versions,
        min(close_price) AS min_close, max(close_price) AS max_close,
        min(volume) AS min_volume, max(volume) AS max_volume,
        arg_min(close_price, ingest_seq) AS kept_close
 FROM ({PREPARED_BARS_SQL}) p
 WHERE close_price IS NOT NULL AND volume IS NOT NULL AND close_price > 0 AND trade_date IS NOT NULL
-GROUP BY symbol, trade_date HAVING count(DISTINCT (close_price, volume)) >= 2""",
-        "union_feeds": """
+GROUP BY symbol, trade_date HAVING count(DISTINCT (close_price, volume)) >= 2
+"""
+
+# Reference SQL: landed rows with the position of their fetch in request order.
+UNION_FEEDS_SQL = """
 WITH pos AS (SELECT delivery_id, row_number() OVER (ORDER BY requested_at, delivery_id) AS feed_pos
              FROM deliveries WHERE delivery_id IN (SELECT delivery_id FROM bar_feed))
 SELECT CAST(feed_pos AS BIGINT) AS feed_pos, ingest_seq, delivery_id, ticker, Date, Open, High, Low, Close, Volume
-FROM bar_feed JOIN pos USING (delivery_id)""",
-        "late_landings": """
-SELECT ingest_seq, delivery_id, ticker, trade_date, landed_at, lag_days FROM (
-  SELECT ingest_seq, delivery_id, ticker, CAST(substr(Date, 1, 10) AS DATE) AS trade_date, landed_at,
-         CAST(CAST(timezone('UTC', landed_at) + INTERVAL 7 HOUR AS DATE) - CAST(substr(Date, 1, 10) AS DATE) AS INTEGER) AS lag_days
-  FROM bar_feed WHERE Date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1) t
-WHERE lag_days > 3""",
-        "stream_landing_dedup": """
-SELECT * FROM bar_feed QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1""",
-        "stream_coverage": """
-SELECT ticker, CAST(count(*) AS BIGINT) AS rows, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
-       max(CAST(substr(Date, 1, 10) AS DATE)) AS last_bar_date
-FROM bar_feed GROUP BY ticker""",
-    }
-
-
-MONITORING_SQL = _monitoring_sql()
+FROM bar_feed JOIN pos USING (delivery_id)
+"""

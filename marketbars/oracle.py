@@ -1,55 +1,93 @@
-"""Reference SQL (DuckDB dialect) for the bundled jobs, collected by job name.
+"""Reference SQL (DuckDB dialect) for the bundled jobs, by job name.
 
 Each statement reads the loader's tables registered as views under their
 own names (``bar_feed``, ``deliveries``, ``watchlist``, ``stock_daily``) and
 states what the job of the same name returns, with the jobs' fixed load
-stamp and as-of date.  Jobs whose result is approximate, or is a single
-run's report, have no entry.
+stamp and as-of date.  The statements live beside the code of their jobs;
+this module only names them.  A single run's timed report and the
+approximate monitors have no entry.
 """
 
 from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
+    from marketbars.functions import columns
     from marketbars.operators import analytics, cleaning, indicators, loading, monitoring, quality
     from marketbars.plans import runs
+    from marketbars.sinks import files
     from marketbars.sources import feed
-    from marketbars.streaming import refresh
+    from marketbars.streaming import monitors, refresh
 
-    e = f"({indicators.ENRICHED_BARS_SQL})"
-    queries = {
+    return {
         "enrich_bars": indicators.ENRICHED_BARS_SQL,
         "project_stored": indicators.PROJECT_STORED_SQL,
-        "loaded_at": f"SELECT loaded_at, CAST(count(*) AS BIGINT) AS rows FROM {e} x GROUP BY loaded_at",
-        "pct_change": f"SELECT symbol, trade_date, close_price, pct_change FROM {e} x",
-        "ma5": f"SELECT symbol, trade_date, close_price, ma5 FROM {e} x",
-        "ma20": f"SELECT symbol, trade_date, close_price, ma20 FROM {e} x",
-        "vol_ma5": f"SELECT symbol, trade_date, volume, vol_ma5 FROM {e} x",
-        "trend_signal": f"SELECT symbol, trade_date, ma5, ma20, signal FROM {e} x",
+        "loaded_at": indicators.LOADED_AT_SQL,
+        "pct_change": indicators.PCT_CHANGE_SQL,
+        "ma5": indicators.MA5_SQL,
+        "ma20": indicators.MA20_SQL,
+        "vol_ma5": indicators.VOL_MA5_SQL,
+        "trend_signal": indicators.TREND_SIGNAL_SQL,
+        "normalize_symbol": columns.NORMALIZE_SYMBOL_SQL,
+        "trade_date": columns.TRADE_DATE_SQL,
+        "round_half_even": columns.ROUND_HALF_EVEN_SQL,
         "rename_columns": cleaning.RENAME_COLUMNS_SQL,
         "project_ohlcv": cleaning.PROJECT_OHLCV_SQL,
         "drop_missing": cleaning.DROP_MISSING_SQL,
         "positive_close": cleaning.POSITIVE_CLOSE_SQL,
-        "dedup_keep_first": cleaning.CLEANED_BARS_SQL,
-        "sorted_bars": f"""
-SELECT CAST(row_number() OVER (ORDER BY symbol, trade_date NULLS LAST) AS BIGINT) AS pos, *
-FROM ({cleaning.CLEANED_BARS_SQL}) c""",
-        "normalize_symbol": """
-SELECT ticker, replace(ticker, '.VN', '') AS symbol
-FROM (SELECT ticker FROM bar_feed UNION SELECT ticker FROM watchlist) t""",
-        "trade_date": "SELECT DISTINCT Date, CAST(substr(Date, 1, 10) AS DATE) AS trade_date FROM bar_feed",
-        "round_half_even": """
-SELECT DISTINCT Close AS x, round_even(Close * 100, 0) / 100 + 0.0 AS r2, round_even(Close, 0) + 0.0 AS r0
-FROM bar_feed WHERE Close IS NOT NULL AND NOT isnan(Close)""",
+        "dedup_keep_first": cleaning.DEDUP_KEEP_FIRST_SQL,
+        "sorted_bars": cleaning.SORTED_BARS_SQL,
+        "check_close": quality.CHECK_CLOSE_SQL,
+        "check_volume": quality.CHECK_VOLUME_SQL,
+        "check_unique": quality.CHECK_UNIQUE_SQL,
+        "validation_report": quality.VALIDATION_REPORT_SQL,
+        "stored_validation": quality.STORED_VALIDATION_SQL,
+        "cleaning_audit": quality.CLEANING_AUDIT_SQL,
+        "missing_close_rate": quality.MISSING_CLOSE_RATE_SQL,
+        "symbol_quality": quality.SYMBOL_QUALITY_SQL,
+        "date_range": quality.DATE_RANGE_SQL,
+        "distinct_symbols": quality.DISTINCT_SYMBOLS_SQL,
+        "corporate_actions": analytics.CORPORATE_ACTIONS_SQL,
+        "latest_signal": analytics.LATEST_SIGNAL_SQL,
+        "signal_changes": analytics.SIGNAL_CHANGES_SQL,
+        "signal_breadth": analytics.SIGNAL_BREADTH_SQL,
+        "top_movers": analytics.TOP_MOVERS_SQL,
+        "symbol_summary": analytics.SYMBOL_SUMMARY_SQL,
+        "bar_gaps": analytics.BAR_GAPS_SQL,
+        "stored_drift": analytics.STORED_DRIFT_SQL,
+        "indicator_restatement": analytics.INDICATOR_RESTATEMENT_SQL,
+        "late_inserts": analytics.LATE_INSERTS_SQL,
+        "warmup_gaps": analytics.WARMUP_GAPS_SQL,
+        "delivery_audit": monitoring.DELIVERY_AUDIT_SQL,
+        "run_coverage": monitoring.RUN_COVERAGE_SQL,
+        "fetch_failures": monitoring.FETCH_FAILURES_SQL,
+        "bar_revisions": monitoring.BAR_REVISIONS_SQL,
+        "union_feeds": monitoring.UNION_FEEDS_SQL,
+        "scan_watchlist": feed.SCAN_WATCHLIST_SQL,
+        "extract_bars": feed.EXTRACT_BARS_SQL,
+        "extract_summary": feed.EXTRACT_SUMMARY_SQL,
+        "feed_coverage": feed.FEED_COVERAGE_SQL,
+        "scan_lookback": feed.SCAN_LOOKBACK_SQL,
+        "enrich_lookback": feed.ENRICH_LOOKBACK_SQL,
+        "new_rows": loading.NEW_ROWS_SQL,
+        "load_delta": loading.LOAD_DELTA_SQL,
+        "initial_load": loading.INITIAL_LOAD_SQL,
+        "table_append": loading.TABLE_APPEND_SQL,
+        "upsert_bars": loading.UPSERT_BARS_SQL,
+        "restated_store": loading.RESTATED_STORE_SQL,
+        "csv_backup": files.CSV_BACKUP_SQL,
+        "csv_scan": files.CSV_SCAN_SQL,
+        "stage_roundtrip": files.STAGE_ROUNDTRIP_SQL,
+        "stored_keys": files.STORED_KEYS_SQL,
+        "insert_if_absent": runs.INSERT_IF_ABSENT_SQL,
+        "backup_new_rows": runs.BACKUP_NEW_ROWS_SQL,
+        "staged_run": runs.STAGED_RUN_SQL,
+        "watchlist_run": runs.WATCHLIST_RUN_SQL,
+        "run_sequence_inserts": runs.RUN_SEQUENCE_INSERTS_SQL,
+        "run_sequence_refresh": runs.RUN_SEQUENCE_REFRESH_SQL,
+        "incremental_refresh": refresh.INCREMENTAL_REFRESH_SQL,
+        "stream_landing_dedup": monitors.STREAM_LANDING_DEDUP_SQL,
+        "stream_delivery_audit": monitors.STREAM_DELIVERY_AUDIT_SQL,
+        "stream_coverage": monitors.STREAM_COVERAGE_SQL,
+        "late_landings": monitors.LATE_LANDINGS_SQL,
     }
-    for group in (
-        quality.QUALITY_SQL,
-        analytics.ANALYTICS_SQL,
-        monitoring.MONITORING_SQL,
-        feed.FEED_SQL,
-        loading.LOADING_SQL,
-        runs.REPLAY_SQL,
-        refresh.REFRESH_SQL,
-    ):
-        queries.update(group)
-    return queries

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import loading
-from marketbars.operators.indicators import enrich
+from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from marketbars.operators.indicators import ENRICHED_BARS_SQL, enrich
 from marketbars.operators.ordering import with_position
 from marketbars.operators.quality import ValidationError, first_failure, validate, validation_report
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA, RUN_REPORT_SCHEMA
@@ -284,57 +285,81 @@ def raw_bars_with(feed: DataFrame, *extra: str) -> DataFrame:
     return raw_bars(feed, keep=extra)
 
 
-def _replay_sql() -> dict[str, str]:
-    from marketbars.functions.params import DEFAULT_RUN_TS
-
-    tagged = "SELECT f.*, d.run_id FROM bar_feed f JOIN deliveries d USING (delivery_id)"
-    batches = """
+_RUN_ROWS_SQL = "SELECT f.*, d.run_id FROM bar_feed f JOIN deliveries d USING (delivery_id)"
+_RUN_ORDER_SQL = """
 SELECT r.run_id, row_number() OVER (ORDER BY r.first_request, r.run_id) AS seq, coalesce(x.n, 0) AS rows_extracted
 FROM (SELECT run_id, min(requested_at) AS first_request FROM deliveries GROUP BY run_id) r
 LEFT JOIN (SELECT d.run_id, count(*) AS n FROM bar_feed f JOIN deliveries d USING (delivery_id) GROUP BY d.run_id) x
-  USING (run_id)"""
-    base = loading.first_passing_sql(tagged, batches, "run_id", DEFAULT_RUN_TS)
-    latest = """
+  USING (run_id)
+"""
+_ALL_RUNS_SQL = loading.first_passing_sql(_RUN_ROWS_SQL, _RUN_ORDER_SQL, "run_id", DEFAULT_RUN_TS)
+
+# Reference SQL (DuckDB dialect): what each run inserts when every run is applied in order.
+RUN_SEQUENCE_INSERTS_SQL = (
+    _ALL_RUNS_SQL
+    + """
+SELECT CAST(v.seq AS BIGINT) AS seq, v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+       CAST(v.rows_extracted AS BIGINT) AS rows_extracted,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS rows_inserted
+FROM verdicts v LEFT JOIN (SELECT run_id, count(*) AS n FROM firsts GROUP BY run_id) i USING (run_id)
+"""
+)
+
+# Reference SQL: the store after every run is applied in order.
+RUN_SEQUENCE_REFRESH_SQL = (
+    _ALL_RUNS_SQL + f"{loading.STORED_SELECT_SQL} FROM stock_daily UNION ALL {loading.STORED_SELECT_SQL} FROM firsts"
+)
+
+_LATEST_LANDED_RUN_SQL = """
 SELECT run_id FROM deliveries GROUP BY run_id
 HAVING bool_or(delivery_id IN (SELECT delivery_id FROM bar_feed))
-ORDER BY min(requested_at) DESC, run_id DESC LIMIT 1"""
-    one_run = loading.first_passing_sql(
-        f"{tagged} WHERE d.run_id = ({latest})",
-        f"SELECT run_id, 1 AS seq, count(*) AS rows_extracted FROM ({tagged} WHERE d.run_id = ({latest})) t GROUP BY run_id",
+ORDER BY min(requested_at) DESC, run_id DESC LIMIT 1
+"""
+_LATEST_RUN_ROWS_SQL = f"{_RUN_ROWS_SQL} WHERE d.run_id = ({_LATEST_LANDED_RUN_SQL})"
+
+# Reference SQL: the three-stage run of the latest run that landed bars.
+STAGED_RUN_SQL = (
+    loading.first_passing_sql(
+        _LATEST_RUN_ROWS_SQL,
+        f"SELECT run_id, 1 AS seq, count(*) AS rows_extracted FROM ({_LATEST_RUN_ROWS_SQL}) t GROUP BY run_id",
         "run_id",
         DEFAULT_RUN_TS,
     )
-    from marketbars.functions.params import DEFAULT_AS_OF
+    + """
+SELECT v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+       CAST(v.rows_extracted AS BIGINT) AS rows_extracted, CAST((SELECT count(*) FROM firsts) AS BIGINT) AS rows_inserted
+FROM verdicts v
+"""
+)
 
-    as_of = DEFAULT_AS_OF.isoformat()
-    watched = f"""
+_WATCHED_LOOKBACK_SQL = f"""
 SELECT f.*, 1 AS run FROM bar_feed f
 WHERE ticker IN (SELECT ticker FROM watchlist WHERE active) AND Date IS NOT NULL
-  AND CAST(substr(Date, 1, 10) AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 3 MONTH AS DATE) AND DATE '{as_of}'"""
-    daily = loading.first_passing_sql(
-        watched, f"SELECT 1 AS run, 1 AS seq, count(*) AS rows_extracted FROM ({watched}) w", "run", DEFAULT_RUN_TS
+  AND CAST(substr(Date, 1, 10) AS DATE) BETWEEN CAST(DATE '{DEFAULT_AS_OF.isoformat()}' - INTERVAL 3 MONTH AS DATE)
+                                            AND DATE '{DEFAULT_AS_OF.isoformat()}'
+"""
+
+# Reference SQL: the daily loader's run as of the bundled jobs' as-of date.
+WATCHLIST_RUN_SQL = (
+    loading.first_passing_sql(
+        _WATCHED_LOOKBACK_SQL,
+        f"SELECT 1 AS run, 1 AS seq, count(*) AS rows_extracted FROM ({_WATCHED_LOOKBACK_SQL}) w",
+        "run",
+        DEFAULT_RUN_TS,
     )
-    return {
-        "watchlist_run": daily
-        + f"""
-SELECT DATE '{as_of}' AS as_of, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
+    + f"""
+SELECT DATE '{DEFAULT_AS_OF.isoformat()}' AS as_of, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
        CAST(v.rows_extracted AS BIGINT) AS rows_extracted,
        CAST(CASE WHEN v.passed THEN (SELECT count(*) FROM firsts) ELSE 0 END AS BIGINT) AS rows_inserted
-FROM verdicts v""",
-        "staged_run": one_run
-        + """
-SELECT v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
-       CAST(v.rows_extracted AS BIGINT) AS rows_extracted, CAST((SELECT count(*) FROM firsts) AS BIGINT) AS rows_inserted
-FROM verdicts v""",
-        "run_sequence_inserts": base
-        + """
-SELECT CAST(v.seq AS BIGINT) AS seq, v.run_id, CASE WHEN v.passed THEN 'success' ELSE 'failed' END AS status,
-       CAST(v.rows_extracted AS BIGINT) AS rows_extracted,
-       CAST(coalesce(i.n, 0) AS BIGINT) AS rows_inserted
-FROM verdicts v LEFT JOIN (SELECT run_id, count(*) AS n FROM firsts GROUP BY run_id) i USING (run_id)""",
-        "run_sequence_refresh": base
-        + f"{loading.STORED_SELECT_SQL} FROM stock_daily UNION ALL {loading.STORED_SELECT_SQL} FROM firsts",
-    }
+FROM verdicts v
+"""
+)
 
+# Reference SQL: batch rows and rows inserted when the whole enriched feed is loaded into the store.
+INSERT_IF_ABSENT_SQL = f"""
+SELECT CAST((SELECT count(*) FROM ({ENRICHED_BARS_SQL}) x) AS BIGINT) AS rows_in_batch,
+       CAST((SELECT count(*) FROM ({loading.NEW_ROWS_SQL}) n) AS BIGINT) AS rows_inserted
+"""
 
-REPLAY_SQL = _replay_sql()
+# Reference SQL: what the backup of only the new rows reads back as.
+BACKUP_NEW_ROWS_SQL = loading.NEW_ROWS_SQL

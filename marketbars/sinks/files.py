@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.functions.params import INSERT_BATCH_ROWS
+from marketbars.operators.indicators import ENRICHED_BARS_SQL
+from marketbars.sources.feed import EXTRACT_BARS_SQL
 from marketbars.schemas import STORED_COLUMNS, STORED_SCHEMA
 
 # CSV options shared by writer and reader.  Text is never trimmed, NULL is an
@@ -189,3 +191,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+# Reference SQL (DuckDB dialect): what the CSV backup of the whole enriched feed reads back as.
+CSV_BACKUP_SQL = ENRICHED_BARS_SQL
+
+# Reference SQL: what the CSV stage of the enriched feed reads back as.
+CSV_SCAN_SQL = ENRICHED_BARS_SQL
+
+# Reference SQL: what the raw stage of the extract reads back as.
+STAGE_ROUNDTRIP_SQL = EXTRACT_BARS_SQL
+
+# Reference SQL: the key columns of the stored bars.
+STORED_KEYS_SQL = "SELECT symbol, trade_date FROM stock_daily"

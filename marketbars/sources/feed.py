@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import nan_to_null, symbol_from_ticker, trade_date_from_text
-from marketbars.functions.params import LOOKBACK_MONTHS, TICKER_SUFFIX
+from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS, TICKER_SUFFIX
+from marketbars.operators.indicators import enriched_bars_sql
 
 
 class ExtractError(Exception):
@@ -120,39 +121,42 @@ def landing_view(feed: DataFrame) -> DataFrame:
     )
 
 
-def _feed_sql() -> dict[str, str]:
-    from marketbars.functions.params import DEFAULT_AS_OF
-    from marketbars.operators.indicators import enriched_bars_sql
-    from marketbars.functions.params import DEFAULT_RUN_TS
+_ACTIVE_TICKERS_SQL = "SELECT ticker FROM watchlist WHERE active"
+_AS_OF = DEFAULT_AS_OF.isoformat()
 
-    active = "SELECT ticker FROM watchlist WHERE active"
-    extract = f"""
+# Reference SQL (DuckDB dialect): landed rows of the tickers on any active watchlist entry.
+SCAN_WATCHLIST_SQL = f"SELECT * FROM bar_feed WHERE ticker IN ({_ACTIVE_TICKERS_SQL})"
+
+# Reference SQL: the extract step's raw bars of the active watchlist.
+EXTRACT_BARS_SQL = f"""
 SELECT ingest_seq, Date,
        CASE WHEN isnan(Open) THEN NULL ELSE Open END AS Open,
        CASE WHEN isnan(High) THEN NULL ELSE High END AS High,
        CASE WHEN isnan(Low) THEN NULL ELSE Low END AS Low,
        CASE WHEN isnan(Close) THEN NULL ELSE Close END AS Close,
        Volume, replace(ticker, '.VN', '') AS symbol
-FROM bar_feed WHERE ticker IN ({active})"""
-    as_of = DEFAULT_AS_OF.isoformat()
-    lookback = f"""
-SELECT * FROM bar_feed
-WHERE Date IS NOT NULL
-  AND CAST(substr(Date, 1, 10) AS DATE) BETWEEN CAST(DATE '{as_of}' - INTERVAL 3 MONTH AS DATE) AND DATE '{as_of}'"""
-    return {
-        "scan_watchlist": f"SELECT * FROM bar_feed WHERE ticker IN ({active})",
-        "extract_bars": extract,
-        "stage_roundtrip": extract,
-        "extract_summary": f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT symbol) AS BIGINT) AS symbols FROM ({extract}) x",
-        "feed_coverage": f"""
+FROM bar_feed WHERE ticker IN ({_ACTIVE_TICKERS_SQL})
+"""
+
+# Reference SQL: rows and exact distinct symbols of the extract.
+EXTRACT_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT symbol) AS BIGINT) AS symbols FROM ({EXTRACT_BARS_SQL}) x
+"""
+
+# Reference SQL: landed rows and coverage per watched ticker.
+FEED_COVERAGE_SQL = """
 WITH t AS (SELECT DISTINCT ticker FROM watchlist WHERE active),
      n AS (SELECT ticker, count(*) AS c FROM bar_feed GROUP BY ticker)
 SELECT t.ticker, CAST(coalesce(c, 0) AS BIGINT) AS rows, CASE WHEN coalesce(c, 0) > 0 THEN 'ok' ELSE 'missing' END AS state
-FROM t LEFT JOIN n USING (ticker)""",
-        "scan_lookback": lookback,
-        "enrich_lookback": enriched_bars_sql(DEFAULT_RUN_TS).replace("FROM bar_feed", f"FROM ({lookback}) bar_feed", 1),
-        "approx_symbols_per_day": None,
-    }
+FROM t LEFT JOIN n USING (ticker)
+"""
 
+# Reference SQL: landed rows dated within three months up to the bundled jobs' as-of date.
+SCAN_LOOKBACK_SQL = f"""
+SELECT * FROM bar_feed
+WHERE Date IS NOT NULL
+  AND CAST(substr(Date, 1, 10) AS DATE) BETWEEN CAST(DATE '{_AS_OF}' - INTERVAL 3 MONTH AS DATE) AND DATE '{_AS_OF}'
+"""
 
-FEED_SQL = {k: v for k, v in _feed_sql().items() if v}
+# Reference SQL: that lookback, cleaned and enriched on its own.
+ENRICH_LOOKBACK_SQL = enriched_bars_sql(DEFAULT_RUN_TS).replace("FROM bar_feed", f"FROM ({SCAN_LOOKBACK_SQL}) bar_feed", 1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import trade_date_from_text
-from marketbars.operators.monitoring import landing_lags
+from marketbars.operators.monitoring import DELIVERY_AUDIT_SQL, landing_lags
 from marketbars.schemas import FEED_SCHEMA
 from marketbars.sinks.files import stream_parquet
 
@@ -118,3 +118,27 @@ def run_late_landings(spark: SparkSession, landing_path: str, out: str, checkpoi
     """Flag late landings as rows land; return every flagged row once drained."""
     _run_to_folder(late_landing_stream(landed_stream(spark, landing_path), max_lag), out, checkpoint, "append")
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB dialect): each landing sequence once, all columns as landed.
+STREAM_LANDING_DEDUP_SQL = "SELECT * FROM bar_feed QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1"
+
+# Reference SQL: the per-fetch audit once the landed feed is drained.
+STREAM_DELIVERY_AUDIT_SQL = DELIVERY_AUDIT_SQL
+
+# Reference SQL: per-ticker landing coverage once the landed feed is drained.
+STREAM_COVERAGE_SQL = """
+SELECT ticker, CAST(count(*) AS BIGINT) AS rows, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       max(CAST(substr(Date, 1, 10) AS DATE)) AS last_bar_date
+FROM bar_feed GROUP BY ticker
+"""
+
+# Reference SQL: rows (once per landing sequence) that landed more than 3 days after their trading date.
+LATE_LANDINGS_SQL = """
+SELECT ingest_seq, delivery_id, ticker, trade_date, landed_at, lag_days FROM (
+  SELECT ingest_seq, delivery_id, ticker, CAST(substr(Date, 1, 10) AS DATE) AS trade_date, landed_at,
+         CAST(CAST(timezone('UTC', landed_at) + INTERVAL 7 HOUR AS DATE) - CAST(substr(Date, 1, 10) AS DATE) AS INTEGER) AS lag_days
+  FROM bar_feed WHERE Date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1) t
+WHERE lag_days > 3
+"""
