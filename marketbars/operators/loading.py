@@ -37,14 +37,16 @@ def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return batch.join(keys, _key_match(batch, keys), "left_anti")
 
 
-def keys_in_range(keys: DataFrame, batch: DataFrame) -> DataFrame:
+def keys_in_range(keys: DataFrame, batch: DataFrame, bounds: dict | None = None) -> DataFrame:
     """Stored keys that can match the batch: dated within its date range, or undated.
 
     A batch covers days or months while the store holds years, so bounding
     the key scan lets Parquet skip row groups by their date statistics.
-    Only the two bounds reach the Spark driver.
+    Only the two bounds (``lo``, ``hi``) reach the Spark driver; they are
+    computed here unless the caller already observed them.
     """
-    bounds = batch.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
+    if bounds is None:
+        bounds = batch.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first().asDict()
     if bounds["lo"] is None:
         return keys.where(F.col("trade_date").isNull())
     in_range = F.col("trade_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))

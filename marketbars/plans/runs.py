@@ -13,7 +13,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import loading
@@ -79,8 +79,15 @@ def insert_if_absent(
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        backup = write_backup(batch, backup_folder) if backup_folder else None
-        keys = loading.keys_in_range(read_target_keys(spark, target), batch)
+        backup, bounds = None, None
+        if backup_folder:
+            # The backup write also observes the batch's date range, saving a pass.
+            observed = Observation("batch_dates")
+            backup = write_backup(
+                batch.observe(observed, F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")), backup_folder
+            )
+            bounds = observed.get
+        keys = loading.keys_in_range(read_target_keys(spark, target), batch, bounds)
         delta = loading.load_delta(batch, keys).first()
         n_batch, n_new = int(delta["batch_rows"]), int(delta["new_rows"])
         log.info("%s/%s rows are new", n_new, n_batch)
