@@ -86,7 +86,7 @@ def restate(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def batch_failures(enriched: DataFrame, batch_col: str) -> DataFrame:
-    """Per batch: the validation counts of its enriched rows and whether it passes.
+    """Per batch: the validation counts of its enriched rows, its date range, and whether it passes.
 
     The three rules of the validation gate (close above zero, no negative
     volume, unique keys) are checked per batch in one aggregation.
@@ -100,6 +100,8 @@ def batch_failures(enriched: DataFrame, batch_col: str) -> DataFrame:
         F.sum("_bad_close").cast("bigint").alias("close_violations"),
         F.sum("_bad_volume").cast("bigint").alias("volume_violations"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("unique_violations"),
+        F.min("trade_date").alias("min_date"),
+        F.max("trade_date").alias("max_date"),
     )
     passed = (
         (F.col("close_violations") == 0) & (F.col("volume_violations") == 0) & (F.col("unique_violations") == 0)
