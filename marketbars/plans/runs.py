@@ -20,7 +20,7 @@ from marketbars.operators import loading
 from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from marketbars.operators.indicators import ENRICHED_BARS_SQL, enrich
 from marketbars.operators.ordering import with_position
-from marketbars.operators.quality import ValidationError, first_failure, validate, validation_report
+from marketbars.operators.quality import ValidationError, validate
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA, RUN_REPORT_SCHEMA
 from marketbars.sinks.files import (
     StoreTarget,
@@ -144,8 +144,8 @@ def run_with_report(
     """
     start = time.time()
     report = RunReport(run_id)
+    raw = raw_bars(run_batch(feed, deliveries, run_id)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        raw = raw_bars(run_batch(feed, deliveries, run_id))
         report.rows_extracted = raw.count()
         if report.rows_extracted == 0:
             raise _EmptyRun(f"run {run_id} landed no bars")
@@ -160,6 +160,7 @@ def run_with_report(
         report.status = "failed"
         report.errors.append(str(exc))
     finally:
+        raw.unpersist()
         report.duration_sec = round(time.time() - start, 2)
         log.info("run report: %s", report)
     if report.status == "failed" and raise_on_failure:
@@ -221,10 +222,12 @@ def staged_transform(spark: SparkSession, raw_stage: str, enriched_stage: str, r
         return False
     enriched = enrich(raw, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if first_failure(validation_report(enriched)):
-            return False
+        validate(enriched)
         write_stage(enriched, enriched_stage, fmt)
         return True
+    except ValidationError as exc:
+        log.warning("transform stage failed validation; no enriched stage written: %s", exc)
+        return False
     finally:
         enriched.unpersist()
 
