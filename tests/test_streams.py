@@ -52,3 +52,24 @@ def test_coverage_monitor_resumes(spark, data_dir, scratch):
     got = monitors.run_coverage_monitor(spark, landing, out, ck)
     expected = spark_rows(monitors.coverage_stream(feed))
     assert spark_rows(got) == expected
+
+
+def test_batch_and_stream_late_landings_agree(spark, data_dir, scratch):
+    from marketbars.operators.monitoring import late_landings
+
+    root = os.path.join(data_dir, "odd")
+    feed = read_feed(spark, root)
+    streamed = monitors.run_late_landings(spark, os.path.join(root, "bar_feed.parquet"), f"{scratch}/late", f"{scratch}/ck")
+    assert spark_rows(streamed) == spark_rows(late_landings(feed))
+
+
+def test_union_of_a_few_feeds_keeps_rows_and_positions(spark, data_dir):
+    from marketbars.operators.monitoring import union_feeds
+
+    feed = read_feed(spark, os.path.join(data_dir, "sf0.001"))
+    first = feed.where(F.col("ticker") < "M")
+    second = feed.where(F.col("ticker") >= "M").select(*reversed(feed.columns))
+    combined = union_feeds([first, second])
+    assert combined.count() == feed.count()
+    assert {r[0] for r in combined.select("feed_pos").distinct().collect()} == {1, 2}
+    assert spark_rows(combined.drop("feed_pos")) == spark_rows(feed)
