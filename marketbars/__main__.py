@@ -4,7 +4,7 @@
 
 JOB is a function of ``marketbars.jobs`` (``python -m marketbars --list``
 prints them), FOLDER the folder holding the loader's tables.  With
-``--out`` the result is written there (replacing what was there);
+``--out`` the result is written there (the path must not exist yet);
 otherwise its first rows are printed.
 """
 
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = table[args.job](spark, args.folder)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         (writer.option("header", "true").csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     else:
         result.show(args.show, truncate=False)

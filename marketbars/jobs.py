@@ -24,6 +24,7 @@ from marketbars.session import work_folder
 from marketbars.sinks.files import (
     StoreTarget,
     append_rows,
+    read_backup,
     read_csv,
     read_stage,
     read_target,
@@ -412,7 +413,7 @@ def csv_backup(spark: SparkSession, root: str) -> DataFrame:
     batch = enriched_feed(spark, root)
     write_backup(batch, folder)
     write_backup(batch, folder)
-    return read_csv(spark, folder, ENRICHED_SCHEMA, ("volume",))
+    return read_backup(spark, folder, ENRICHED_SCHEMA, ("volume",))
 
 
 def backup_new_rows(spark: SparkSession, root: str) -> DataFrame:

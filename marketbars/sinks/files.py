@@ -6,6 +6,7 @@ keeps dates, NULLs, text (case and spaces) and whole volumes unchanged.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -52,8 +53,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a directory of CSV parts with a header, replacing what was there."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write ``df`` as a new directory of CSV parts with a header; an existing path is an error."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
     return path
 
 
@@ -73,21 +74,64 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, whole_columns
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Backups and stages are versioned instead of overwritten: every write goes to a
+# new subfolder, and once it is complete a one-line marker naming it is added
+# under ``versions``.  Readers of the folder take the newest marked version, so
+# a second write replaces the first for every reader, a half-written version is
+# never read, and nothing is deleted.
+_VERSIONS = "versions"
+
+
+def _new_version() -> str:
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _publish(spark: SparkSession, folder: str, version: str) -> str:
+    marker = spark.createDataFrame([(version,)], "value string").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{folder.rstrip('/')}/{_VERSIONS}/{version}")
+    return f"{folder.rstrip('/')}/{version}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete version written to ``folder``, or None if there is none."""
+    markers = f"{folder.rstrip('/')}/{_VERSIONS}"
+    if not path_exists(spark, markers):
+        return None
+    newest = spark.read.option("recursiveFileLookup", "true").text(markers).agg(F.max("value")).first()[0]
+    return f"{folder.rstrip('/')}/{newest}" if newest else None
+
+
 def write_backup(enriched: DataFrame, folder: str) -> str:
-    """Overwrite the CSV backup of a whole enriched batch in ``folder``; return its path."""
-    return write_csv(enriched, folder)
+    """Write a CSV backup of a whole batch as the new current version in ``folder``; return its path."""
+    version = _new_version()
+    write_csv(enriched, f"{folder.rstrip('/')}/{version}")
+    return _publish(enriched.sparkSession, folder, version)
+
 
+def read_backup(spark: SparkSession, folder: str, schema: T.StructType, whole_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The current (newest) backup in ``folder``, read with a fixed schema."""
+    path = latest_version(spark, folder)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return read_csv(spark, path, schema, whole_columns)
 
-def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Persist a stage between separately rerunnable jobs, replacing any earlier stage."""
+
+def write_stage(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Persist a stage between separately rerunnable jobs as the new current version; return its path."""
+    version = _new_version()
+    path = f"{folder.rstrip('/')}/{version}"
     if fmt == "csv":
-        return write_csv(df, path)
-    df.write.mode("overwrite").format(fmt).save(path)
-    return path
+        write_csv(df, path)
+    else:
+        df.write.mode("errorifexists").format(fmt).save(path)
+    return _publish(df.sparkSession, folder, version)
 
 
-def read_stage(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", whole_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Read a stage back with its fixed schema."""
+def read_stage(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet", whole_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The current (newest) stage in ``folder``, read back with its fixed schema."""
+    path = latest_version(spark, folder)
+    if path is None:
+        return spark.createDataFrame([], schema)
     if fmt == "csv":
         return read_csv(spark, path, schema, whole_columns)
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())

@@ -131,7 +131,7 @@ def test_insert_if_absent_never_updates(spark, scratch):
     assert (first.rows_in_batch, first.rows_inserted) == (3, 2)
     stored = {(r["symbol"], r["trade_date"]): r["close_price"] for r in read_target(spark, target).collect()}
     assert stored[("A", DAY0)] == 10.0 and len(stored) == 3
-    assert read_csv(spark, f"{scratch}/backup", ENRICHED_SCHEMA, ("volume",)).count() == 3
+    assert read_csv(spark, first.backup_path, ENRICHED_SCHEMA, ("volume",)).count() == 3
     again = runs.insert_if_absent(spark, batch, target, f"{scratch}/backup")
     assert again.rows_inserted == 0 and read_target(spark, target).count() == 3
     fresh = StoreTarget(path=f"{scratch}/absent")
