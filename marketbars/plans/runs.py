@@ -259,15 +259,21 @@ def replay_runs(
     one report row per run (``seq, run_id, status, rows_extracted,
     rows_inserted``) and the inserted rows tagged with their run.
     """
+    run_count = deliveries.select("run_id").distinct().count()
+
+    def per_run(table: DataFrame) -> DataFrame:
+        """Per-run tables have one row per run: broadcast them when the run count allows."""
+        return F.broadcast(table) if run_count <= loading.MAX_BROADCAST_BATCHES else table
+
     runs = deliveries.groupBy("run_id").agg(F.min("requested_at").alias("_first_request"))
     runs = with_position(runs, [F.col("_first_request").asc(), F.col("run_id").asc()], "seq")
     tagged = feed.join(deliveries.select("delivery_id", "run_id"), "delivery_id")
     extracted = tagged.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
     enriched = loading.enrich_batches(raw_bars_with(tagged, "run_id"), run_ts, ["run_id"])
-    verdicts = loading.batch_failures(enriched, "run_id")
+    checks = loading.batch_failures(enriched, "run_id")
     verdicts = (
-        runs.join(extracted, "run_id", "left")
-        .join(verdicts, "run_id", "left")
+        runs.join(per_run(extracted), "run_id", "left")
+        .join(per_run(checks), "run_id", "left")
         .select(
             "run_id",
             "seq",
@@ -275,11 +281,8 @@ def replay_runs(
             (F.coalesce(F.col("passed"), F.lit(True)) & F.col("rows_extracted").isNotNull()).alias("passed"),
         )
     )
-    run_count = deliveries.select("run_id").distinct().count()
     first = loading.first_passing_rows(enriched, verdicts, "run_id", "seq", stored_keys, run_count)
-    counts = loading.inserted_per_batch(first, "run_id")
-    if run_count <= loading.MAX_BROADCAST_BATCHES:
-        counts = F.broadcast(counts)
+    counts = per_run(loading.inserted_per_batch(first, "run_id"))
     reports = verdicts.join(counts, "run_id", "left").select(
         "seq",
         "run_id",

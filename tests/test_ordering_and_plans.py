@@ -78,3 +78,24 @@ def test_restart_after_stop_equals_uninterrupted(spark, data_dir, scratch):
 
 def table_path(root):
     return os.path.join(root, "bar_feed.parquet")
+
+
+def test_dedup_shuffles_on_symbol_and_date_after_partial_aggregation(spark, data_dir):
+    import re
+
+    plan = jobs.enrich_bars(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # A hot ticker must not be hashed alone: the raw rows are shuffled on (symbol, trade_date),
+    # after a partial aggregate has combined repeated landings on the map side.
+    assert any(re.match(r"symbol#\d+, trade_date#\d+, \d+", e) for e in exchanges)
+    assert plan.index("partial_min_by") > plan.rindex("Exchange hashpartitioning(symbol#")
+
+
+def test_replay_does_not_shuffle_enriched_rows_by_run(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = jobs.run_sequence_refresh(spark, os.path.join(data_dir, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin [run_id" not in plan
