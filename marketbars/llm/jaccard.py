@@ -35,7 +35,9 @@ from marketbars.llm.components import connected_components
 from marketbars.llm.storage import stored
 from marketbars.llm.words import scrambled, shingle_set
 
-_CELLS = 512
+_NARROW, _WIDE = 512, 4096
+#: Size of the bit map that tells which texts to read again: 4 MB.
+_FILTER_BITS = 2**25
 
 
 def _reach(size: int, percent: int) -> int:
@@ -84,10 +86,16 @@ def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """512 bits, each telling whether an odd number of shingles fell into its cell."""
-    cells = np.bincount((shingles % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
-    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+def _parities(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """4096 bits, each telling whether an odd number of shingles fell into its cell, and the same folded to 512."""
+    cells = np.bincount((shingles % np.uint64(_WIDE)).astype(np.int64), minlength=_WIDE) & 1
+    folded = cells.reshape(-1, _NARROW).sum(0) & 1
+    return tuple(np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (folded, cells))
+
+
+def _digests(shingles: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart."""
+    return tuple(int(np.sum(scrambled(shingles ^ np.uint64(salt)), dtype=np.uint64).view(np.int64)) for salt in (1, 2))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -96,59 +104,111 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def shingle_sets(documents: DataFrame, id_column: str = "doc_id", words: int = 4) -> DataFrame:
-    """Each document's shingle set as sorted 64-bit hashes: ``node`` and ``shingles``."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["node", "shingles"])
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that what is computed for one part fits in memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
-    source = documents.select(F.col(id_column).cast("long").alias("node"), F.col("text").cast("string"))
-    return source.mapInArrow(compute, "node long, shingles array<long>")
 
+def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
+    """Size, digest and parity sketches of each document's shingle set."""
 
-def _fingerprints(documents: DataFrame, id_column: str, words: int, percent: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
-            digests = [np.array([np.sum(scrambled(s ^ np.uint64(salt)), dtype=np.uint64) for salt in (1, 2)], np.uint64) for s in sets]
+            digests = [_digests(own) for own in sets]
+            sketches = [_parities(own) for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([d[0] for d in digests], pa.uint64()).view(pa.int64()),
-                    pa.array([d[1] for d in digests], pa.uint64()).view(pa.int64()),
-                    _lists([_parities(s) for s in sets]),
-                    _lists([_signatures(s, percent) for s in sets]),
+                    pa.array([len(own) for own in sets], pa.int64()),
+                    *(pa.array([digest[i] for digest in digests], pa.int64()) for i in (0, 1)),
+                    *(_lists([sketch[i] for sketch in sketches]) for i in (0, 1)),
                 ],
-                ["doc_id", "n_shingles", "digest", "digest2", "parities", "parts"],
+                ["doc_id", "n_shingles", "digest", "digest2", "narrow", "wide"],
             )
 
-    source = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string"))
-    return source.mapInArrow(
-        compute,
-        "doc_id long, n_shingles long, digest long, digest2 long, parities array<long>, parts array<long>",
+    return texts.mapInArrow(
+        compute, "doc_id long, n_shingles long, digest long, digest2 long, narrow array<long>, wide array<long>"
     )
 
 
-def _may_link(percent: int) -> Column:
-    """False for pairs ``a``, ``b`` whose sizes or parity sketches already rule out a link."""
-    apart = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(_CELLS // 64)), F.lit(0))
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    return (small * 100 >= large * percent) & (apart * (100 + percent) <= (small + large) * (100 - percent))
+def _parts(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``digest`` and ``parts`` of each shingle set, once for all its copies that a task reads."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in _slices(batches):
+            found = {}
+            for text in batch.column(1):
+                own = shingle_set(text.as_py(), words)
+                digest = _digests(own)[0]
+                if len(own) and digest not in seen:
+                    seen.add(digest)
+                    found[digest] = _signatures(own, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), _lists(list(found.values()))], ["digest", "parts"])
+
+    return texts.mapInArrow(compute, "digest long, parts array<long>")
+
+
+def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``node`` and ``shingles`` of the documents whose ids are in ``wanted``.
 
+    A bit map of the wanted ids' hashes, of fixed size, goes to all tasks and
+    spares most other texts; the join then leaves exactly the wanted ones.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    places = wanted.select(place.alias("place"))
+    rows = (
+        places.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        .collect()
+    )
+    # Place p is in bucket (p - 1) // 32768 + 1 at bit (p - 1) % 32768; place 0 is in bucket 0 at bit 0.
+    bits = {row["bucket"]: bytes(row["bits"]) for row in rows}
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the size of the intersection and of the union of their sets."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            ids, sets = [], []
+            for doc_id, text, bucket, bit in zip(*batch.columns):
+                map_ = bits.get(bucket.as_py())
+                if map_ and map_[bit.as_py() >> 3] >> (bit.as_py() & 7) & 1:
+                    ids.append(doc_id.as_py())
+                    sets.append(shingle_set(text.as_py(), words))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), _lists(sets)], ["node", "shingles"])
+
+    placed = texts.select("doc_id", "text", F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
+    sets = placed.mapInArrow(compute, "node long, shingles array<long>")
+    return sets.join(wanted.withColumnRenamed("doc_id", "node"), "node", "left_semi").dropDuplicates(["node"])
+
+
+def _apart(sketch: str, percent: int) -> Column:
+    """True for pairs ``a``, ``b`` whose parity sketches differ in more cells than linked sets can differ in shingles."""
+    size = (_WIDE if sketch == "wide" else _NARROW) // 64
+    cells = sum((F.bit_count(F.col(f"a.{sketch}")[i].bitwiseXOR(F.col(f"b.{sketch}")[i])) for i in range(size)), F.lit(0))
+    return cells * (100 + percent) > (F.col("a.n_shingles") + F.col("b.n_shingles")) * (100 - percent)
+
+
+def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a``, ``b``, the sizes of the intersection and the union, for the pairs that sketches can't tell apart."""
+    sketched = nodes.select("node", "n_shingles", "wide")
+    close = (
+        pairs.join(sketched.alias("a"), F.col("a") == F.col("a.node"))
+        .join(sketched.alias("b"), F.col("b") == F.col("b.node"))
+        .where(~_apart("wide", percent))
+        .select("a", "b")
+    )
+    close = stored(close, "close-pairs")
+    wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_sets_of(texts, wanted, words), "sets")
     shared = F.size(F.array_intersect("_a", "_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
+    compared = (
+        close.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")), "b")
         .select("a", "b", shared.alias("shared"), (F.size("_a") + F.size("_b") - shared).alias("total"))
     )
+    return stored(compared, "compared")
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", words: int = 4, percent: int = 85) -> DataFrame:
@@ -157,71 +217,72 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", words: in
     Returns for each document its id (``doc_id``), ``n_shingles`` and
     ``component_id``: the smallest id that it reaches over links, its own
     included.  Texts that are null or without words have no shingles and link
-    with nothing.  Rows that share an id count as one document each but share
-    a node; other columns are ignored.  An empty table gives an empty result.
+    with nothing.  Repeated rows get equal results; other columns are ignored.
+    An empty table gives an empty result.
     """
-    prints = stored(_fingerprints(documents, id_column, words, percent), "fingerprints")
-    nodes = (
-        prints.where("n_shingles > 0").groupBy("digest", "digest2", "n_shingles").agg(F.min("doc_id").alias("node"))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string"))
+    prints = stored(_fingerprints(texts, words), "fingerprints")
+    alike = ["digest", "digest2", "n_shingles"]
+    nodes = prints.where("n_shingles > 0").groupBy(*alike).agg(
+        F.min("doc_id").alias("node"), F.first("narrow").alias("narrow"), F.first("wide").alias("wide")
     )
     nodes = stored(nodes, "nodes")
-    unique = prints.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     same_part = Window.partitionBy("part")
     regions = (
-        unique.select(F.col("doc_id").alias("node"), F.explode("parts").alias("part"))
-        .withColumns({"pivot": F.min("node").over(same_part), "last": F.max("node").over(same_part)})
-        .where("pivot < last")
-        .drop("last")
+        _parts(texts, words, percent)
+        .select("digest", F.explode("parts").alias("part"))
+        .withColumns({"first": F.min("digest").over(same_part), "last": F.max("digest").over(same_part)})
+        .where("first < last")
+        .join(nodes.select("digest", "node"), "digest")
+        .select("part", "node")
+        .distinct()
     )
     regions = stored(regions, "regions")
 
-    near = regions.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    members = stored(
-        unique.select(F.col("doc_id").alias("node"), "n_shingles", "parities").join(near, "node"), "members"
-    )
-    texts = documents.select(F.col(id_column).alias("doc_id"), "text")
-    wanted = texts.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(shingle_sets(wanted, "doc_id", words).dropDuplicates(["node"]), "sets")
-
+    pivots = regions.groupBy("part").agg(F.min("node").alias("pivot"))
+    nearest = stored(regions.join(pivots, "part").groupBy("node").agg(F.min("pivot").alias("pivot")), "pivots")
     linked = F.col("shared") * 100 >= F.col("total") * percent
-    to_pivot = stored(
-        _compared(members.where("pivot < node").select(F.col("node").alias("a"), F.col("pivot").alias("b")), sets),
-        "pivot-distances",
-    )
-    first = connected_components(to_pivot.where(linked).select("a", "b"))
+    stars = nearest.where("pivot < node").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    to_pivot = _compared(stars, nodes, texts, words, percent)
+    found = to_pivot.where(linked).select("a", "b")
+    distance = to_pivot.select(F.col("a").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     placed = (
-        members.join(first, "node", "left")
-        .join(to_pivot.select(F.col("a").alias("node"), (1 - F.col("shared") / F.col("total")).alias("distance")), "node", "left")
-        .withColumns({"component": F.coalesce("component", "node"), "distance": F.coalesce("distance", F.lit(0.0))})
-        .withColumnRenamed("pivot", "nearest")
+        nearest.join(connected_components(found), "node", "left")
+        .join(distance, "node", "left")
+        .join(nodes.select("node", "n_shingles", "narrow"), "node")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("distance", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("distance")))
     )
     placed = stored(placed, "placed")
 
-    mixed = regions.join(placed.select("node", "component"), "node")
-    mixed = mixed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stored(regions.select("part", "node").join(mixed.select("part"), "part", "left_semi").join(placed, "node"), "open-regions")
-    radius = 1 - percent / 100 + 1e-9
-    window = (F.col("a.nearest") != F.col("b.nearest")) | (F.abs(F.col("a.distance") - F.col("b.distance")) <= radius)
+    components = regions.join(placed.select("node", "component"), "node").groupBy("part")
+    mixed = components.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_regions = regions.join(mixed, "part", "left_semi").join(placed, "node")
+    open_regions = stored(open_regions, "open-regions")
+    # Where a distance isn't known, the sketches have already shown that it is too large to link.
+    within = (F.col("a.pivot") != F.col("b.pivot")) | F.coalesce(
+        F.abs(F.col("a.distance") - F.col("b.distance")) <= 1 - percent / 100 + 1e-9, F.lit(True)
+    )
+    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     rest = (
-        open_rows.alias("a")
+        open_regions.alias("a")
         .join(
-            open_rows.alias("b"),
+            open_regions.alias("b"),
             (F.col("a.part") == F.col("b.part"))
             & (F.col("a.node") > F.col("b.node"))
             & (F.col("a.component") != F.col("b.component"))
-            & window
-            & _may_link(percent),
+            & within
+            & (small * 100 >= large * percent)
+            & ~_apart("narrow", percent),
         )
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
         .distinct()
     )
-    links = to_pivot.where(linked).select("a", "b").unionAll(_compared(rest, sets).where(linked).select("a", "b"))
-    components = connected_components(links)
-
-    of_node = nodes.join(components, "node", "left").select(
-        "digest", "digest2", "n_shingles", F.coalesce("component", "node").alias("component_id")
+    links = found.unionAll(_compared(rest, nodes, texts, words, percent).where(linked).select("a", "b"))
+    of_node = nodes.join(connected_components(links), "node", "left").select(
+        *alike, F.coalesce("component", "node").alias("component_id")
     )
-    return prints.join(of_node, ["digest", "digest2", "n_shingles"], "left").select(
+    return prints.join(of_node, alike, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
