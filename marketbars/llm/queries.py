@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import jaccard, mixing, packing, quality, secrets
+from marketbars.llm import extraction, jaccard, mixing, packing, quality, secrets, token_counts, topk
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +53,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 4-word shingles, Jaccard similarity of 0.85 or more."""
     return jaccard.similar_documents(_read(spark, folder, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_read(spark, folder, "documents"), model)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest inner product."""
+    vectors = topk.whole_vectors(_read(spark, folder, "embeddings"))
+    found = topk.top_inner_products(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extracted_pages(_read(spark, folder, "pages"))
