@@ -11,6 +11,7 @@ raises the sum of squared fills, until sequences are empty or no step is left.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -27,34 +28,55 @@ from marketbars.llm.storage import stored
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 SHARD = 20_000
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
-class _WordIds:
-    """Token ids by word, for a tokenizer that never joins characters across a space or line feed."""
+#: Letters and signs that normalisation leaves alone, and how the tokenizer splits a text of them into runs.
+_LETTERS, _SIGNS = "a-zß-öø-ÿ", r"!-/:-@\[-`{-~¡¿«»©®°€£§‘’“”„–—…•·"
+_RUN = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[{_SIGNS}]+")
+_OTHER = re.compile(rf"[^{_LETTERS}{_SIGNS}0-9 \t-\r]|<\|")
+
+
+class _RunIds:
+    """Token ids by run, for a lower-casing tokenizer that marks the ends of runs and drops white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer, self._ids = Tokenizer.from_file(path), {}
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._ends[number] = token.endswith("</w>")
+
+    def _encoded(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, runs: list[str]) -> None:
+        """Store the ids of each run, from one call for all of them."""
+        ids = self._encoded(" ".join(runs))
+        ends = ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        self._ids.update((run, data[start:end]) for run, start, end in zip(runs, [0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words} - self._ids.keys())
-        if len(self._ids) + len(new) > REMEMBERED:
+        lower = [text.lower() for text in texts]
+        split = [None if _OTHER.search(text) else _RUN.findall(text) for text in lower]
+        if len(self._ids) > REMEMBERED:
             self._ids.clear()
-            new = list({word for words in split for word in words})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, found))
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4") for words in split]
+        new = {run for runs in split if runs for run in runs}.difference(self._ids)
+        if new:
+            self._learn(list(new))
+        known = self._ids.__getitem__
+        return [
+            self._encoded(text) if runs is None else np.frombuffer(b"".join(map(known, runs)), "<u4")
+            for text, runs in zip(texts, split)
+        ]
 
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> _WordIds:
+def _run_ids(path: str) -> _RunIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return _WordIds(path)
+    return _RunIds(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -66,12 +88,12 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer)
+        runs = _run_ids(tokenizer)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(part.column(1).to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), runs.encode(part.column(1).to_pylist())):
                     ids = np.append(ids, np.array([END_OF_DOCUMENT], "<u4"))
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         own = ids[start : start + capacity]

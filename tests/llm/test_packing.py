@@ -18,7 +18,7 @@ def test_pieces_and_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     rng = random.Random(4)
-    odd = [None, "", " ", "Straße ΑΣ é ́x\ny\tz", "<|endoftext|> it's x<|startoftext|>", "a b\x1cc\x85d", "word " * 5000, "ab" * 3000, "x\r\n\r\ny", "same", "same"]
+    odd = [None, "", " ", "Straße ΑΣ é ́x\ny\tz", "<|endoftext|> it's x<|startoftext|>", "a b\x1cc\x85d", "word " * 5000, "ab" * 3000, "x\r\n\r\ny", "same", "same", "IT'S ''s 'tis we'll <x> a1b22.5 “É” Àß…", "K x", "ªº² ×÷ ¼"]
     texts = odd + [" ".join(rng.choice(("one", "two,", "three!!", "İx", "42")) for _ in range(rng.randrange(1, 900))) for _ in range(300)]
     rows = [(i, text, "clash", None) for i, text in enumerate(texts)]
     result = packed_sequences(spark.createDataFrame(rows, SCHEMA), path).collect()
