@@ -45,8 +45,8 @@ def trade_date_from_text(date_text: Column | str) -> Column:
 
 
 def nan_to_null(value: Column | str) -> Column:
-    """Treat NaN as missing, the way the loader's cleaning rules do."""
-    return F.nanvl(_col(value), F.lit(None).cast("double"))
+    """Treat NaN as missing, the way the loader's cleaning rules do, and infinity, which is no price either."""
+    return F.when(F.abs(_col(value)) < F.lit(float("inf")), _col(value))
 
 
 def round_half_even(value: Column | str, decimals: int = 2) -> Column:

@@ -18,6 +18,7 @@ from marketbars.functions import columns as fc
 from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from marketbars.operators import analytics, cleaning, indicators, loading, monitoring, quality
 from marketbars.operators.ordering import with_position
+from marketbars.operators.quality import ValidationError
 from marketbars.plans import runs
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA
 from marketbars.session import work_folder
@@ -351,11 +352,9 @@ def enrich_lookback(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 # ---------------------------------------------------------------------------
 
 
-def _copy_of_store(spark: SparkSession, root: str, purpose: str) -> StoreTarget:
-    """A fresh folder target holding the shipped stored bars, for jobs that write."""
-    target = StoreTarget(path=work_folder(spark, purpose))
-    append_rows(read_stored(spark, root), target, load_id="initial")
-    return target
+def _over_store(spark: SparkSession, root: str, purpose: str) -> StoreTarget:
+    """A target that adds its loads to the shipped stored bars without writing to them."""
+    return StoreTarget(path=work_folder(spark, purpose), base=(table_path(root, "stock_daily"),))
 
 
 def stored_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -374,8 +373,8 @@ def load_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Load the enriched feed into a copy of the store; report batch rows and rows inserted."""
-    target = _copy_of_store(spark, root, "insert-target")
+    """Load the enriched feed on top of the store; report batch rows and rows inserted."""
+    target = _over_store(spark, root, "insert-target")
     result = runs.insert_if_absent(spark, enriched_feed(spark, root), target, work_folder(spark, "backup"))
     return spark.createDataFrame([(result.rows_in_batch, result.rows_inserted)], "rows_in_batch bigint, rows_inserted bigint")
 
@@ -389,7 +388,7 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
 
 def table_append(spark: SparkSession, root: str) -> DataFrame:
     """The store after one unchecked append of the new rows."""
-    target = _copy_of_store(spark, root, "append-target")
+    target = _over_store(spark, root, "append-target")
     append_rows(new_rows(spark, root), target)
     return read_target(spark, target)
 
@@ -408,11 +407,9 @@ def restated_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_backup(spark: SparkSession, root: str) -> DataFrame:
-    """The whole enriched batch backed up as CSV (written twice: the second replaces the first), read back."""
+    """The whole enriched batch backed up as CSV, read back."""
     folder = work_folder(spark, "backup")
-    batch = enriched_feed(spark, root)
-    write_backup(batch, folder)
-    write_backup(batch, folder)
+    write_backup(enriched_feed(spark, root), folder)
     return read_backup(spark, folder, ENRICHED_SCHEMA, ("volume",))
 
 
@@ -450,18 +447,17 @@ def stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_landed_run(spark: SparkSession, root: str) -> int:
     """The most recent run (by first request) whose fetches landed bars."""
-    deliveries = read_deliveries(spark, root)
-    landed = read_feed(spark, root).select("delivery_id").distinct()
-    landed_runs = deliveries.join(landed, "delivery_id", "left_semi").select("run_id").distinct()
-    runs = deliveries.groupBy("run_id").agg(F.min("requested_at").alias("first_request"))
-    latest = runs.join(landed_runs, "run_id", "left_semi").orderBy(F.desc("first_request"), F.desc("run_id"))
+    runs = read_deliveries(spark, root).groupBy("run_id").agg(
+        F.min("requested_at").alias("first_request"), F.bool_or(F.col("status") == "ok").alias("landed")
+    )
+    latest = runs.where("landed").orderBy(F.desc("first_request"), F.desc("run_id"))
     return int(latest.first()["run_id"])
 
 
 def run_with_report(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """One run end to end against a copy of the store; returns its report row."""
+    """One run end to end on top of the store; returns its report row."""
     run_id = latest_landed_run(spark, root) if run_id is None else run_id
-    target = _copy_of_store(spark, root, "run-target")
+    target = _over_store(spark, root, "run-target")
     report = runs.run_with_report(
         spark,
         read_feed(spark, root),
@@ -478,20 +474,23 @@ def run_with_report(spark: SparkSession, root: str, run_id: int | None = None) -
 def staged_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """One run as three jobs (extract, transform, load) linked by stage tables."""
     run_id = latest_landed_run(spark, root) if run_id is None else run_id
-    target = _copy_of_store(spark, root, "staged-target")
+    target = _over_store(spark, root, "staged-target")
     raw_stage, enriched_stage = work_folder(spark, "raw-stage"), work_folder(spark, "enriched-stage")
     extracted = runs.staged_extract(read_feed(spark, root), read_deliveries(spark, root), run_id, raw_stage)
-    passed = runs.staged_transform(spark, raw_stage, enriched_stage, DEFAULT_RUN_TS)
-    inserted = runs.staged_load(spark, enriched_stage, target, work_folder(spark, "staged-backup")) if passed else 0
-    status = "success" if passed else "failed"
+    try:
+        runs.staged_transform(spark, raw_stage, enriched_stage, DEFAULT_RUN_TS)
+        inserted = runs.staged_load(spark, enriched_stage, target, work_folder(spark, "staged-backup"))
+        status = "success"
+    except ValidationError:
+        inserted, status = 0, "failed"
     return spark.createDataFrame(
         [(run_id, status, extracted, inserted)], "run_id bigint, status string, rows_extracted bigint, rows_inserted bigint"
     )
 
 
 def watchlist_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The daily loader's run as of a date: watched tickers, trailing three months, into a copy of the store."""
-    target = _copy_of_store(spark, root, "watchlist-target")
+    """The daily loader's run as of a date: watched tickers, trailing three months, on top of the store."""
+    target = _over_store(spark, root, "watchlist-target")
     status, extracted, inserted = runs.watchlist_run(
         spark,
         read_feed(spark, root),
@@ -526,11 +525,10 @@ def run_sequence_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The store kept current from the landed feed read as a stream, one landing day per batch."""
-    target = _copy_of_store(spark, root, "refresh-target")
-    query = refresh.start_refresh(
+    target = _over_store(spark, root, "refresh-target")
+    refresh.run_refresh(
         spark, table_path(root, "bar_feed"), target, work_folder(spark, "refresh-checkpoint"), DEFAULT_RUN_TS
     )
-    query.awaitTermination()
     return read_target(spark, target)
 
 

@@ -22,9 +22,8 @@ from marketbars.schemas import ENRICHED_COLUMNS, STORED_COLUMNS
 
 # Window means of prices are computed from exact integer sums and rounded to
 # the nearest double exactly, ties to even, as exact rational arithmetic
-# would.  A price x (positive, below 2**53) is split into floor(x) and the
-# fraction x - floor(x), which is exact in double and a whole multiple of
-# 2**-53, so both parts sum exactly as longs.  Summing doubles depends on the
+# would.  A price x (positive, below 2**53) is split into floor(x), its first
+# 53 binary places and the next 53, which all sum exactly as longs.  Summing doubles depends on the
 # order of addition, and decimals cast from doubles go through the shortest
 # decimal string; both misplace means that sit on or near a rounding tie,
 # which back-adjusted prices (thirds, eighths) produce in practice.
@@ -41,17 +40,19 @@ def _frame(group: Sequence[str], n: int) -> Window:
     return bar_window(group).rowsBetween(-(n - 1), Window.currentRow)
 
 
-def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx: str, gate: str) -> DataFrame:
-    """Add ``out`` = numerator / (n * 2**53) rounded to the nearest double, ties to even.
+def _with_nearest_double(df: DataFrame, out: str, numerator: str, more: str, n: int, approx: str, gate: str) -> DataFrame:
+    """Add ``out`` = numerator / (n * unit) rounded to the nearest double, ties to even.
 
-    ``numerator`` is an exact DECIMAL(38,0) column; ``approx`` a double
+    The unit is 2**53, or 2**106 for means below 1, whose sums are small
+    enough for it.  ``numerator`` is a DECIMAL(38,0) column rounded down, and
+    ``more`` tells whether anything was cut off; ``approx`` is a double
     column within a few units of the last place of the answer, used to fix
     the binary exponent e.  The 53-bit mantissa is floor(numerator / step)
-    with step = n * 2**(e + 1), plus a half-even correction from the exact
-    remainder.  The integer arithmetic runs only on rows where ``gate`` is
+    with step = n * unit * 2**(e - 52), plus a half-even correction from the
+    exact remainder.  The integer arithmetic runs only on rows where ``gate`` is
     true; elsewhere ``approx`` is kept.  Intermediate columns are
     materialised one stage at a time so that every sub-expression is
-    evaluated once per row.  Values below 0.5 keep ``approx``.
+    evaluated once per row.
     """
     t = f"_{out}"
     a, on = F.col(approx), F.col(gate)
@@ -63,7 +64,10 @@ def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx
         F.when(F.pow(F.lit(2.0), e0c) > a, e0c - 1).when(F.pow(F.lit(2.0), e0c + 1) <= a, e0c + 1).otherwise(e0c),
     )
     e = F.col(f"{t}_e")
-    df = df.withColumn(f"{t}_step", (F.lit(n) * F.pow(F.lit(2.0), e + 1)).cast(_INT))
+    # Means whose rounding is in doubt are at least 0.005, so that e is at least -8.
+    small = (F.lit(n) * F.pow(F.lit(2.0), e + 9)).cast(_INT) * F.lit(2**45).cast(_INT)
+    usual = (F.lit(n) * F.pow(F.lit(2.0), e + 1)).cast(_INT)
+    df = df.withColumn(f"{t}_step", F.when(on, F.when(a < 1, small).otherwise(usual)).cast(_INT))
     step, num = F.col(f"{t}_step"), F.col(numerator)
     df = df.withColumn(f"{t}_q0", F.floor(num / step).cast(_INT))
     df = df.withColumn(f"{t}_r0", (num - F.col(f"{t}_q0") * step).cast(_INT))
@@ -74,10 +78,10 @@ def _with_nearest_double(df: DataFrame, out: str, numerator: str, n: int, approx
     q = F.col(f"{t}_q")
     df = df.withColumn(f"{t}_twice", ((num - q * step) * 2).cast(_INT))
     twice = F.col(f"{t}_twice")
-    up = (twice > step) | ((twice == step) & (F.pmod(q.cast("bigint"), F.lit(2)) == 1))
+    up = (twice > step) | ((twice == step) & (F.col(more) | (F.pmod(q.cast("bigint"), F.lit(2)) == 1)))
     mantissa = (q.cast("bigint") + F.when(up, 1).otherwise(0)).cast("double")
     exact = mantissa * F.pow(F.lit(2.0), e - F.lit(52))
-    df = df.withColumn(out, F.when(on & (a >= F.lit(0.5)), exact).otherwise(a))
+    df = df.withColumn(out, F.when(on, exact).otherwise(a))
     return df.drop(f"{t}_e0", f"{t}_e", f"{t}_step", f"{t}_q0", f"{t}_r0", f"{t}_q", f"{t}_twice")
 
 
@@ -97,34 +101,42 @@ def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Se
     frame = _frame(group, n)
     p = F.col(price)
     whole = F.floor(p)
-    fraction_units = ((p - whole) * F.lit(float(2**_FRACTION_BITS))).cast("bigint")
+    unit = F.lit(float(2**_FRACTION_BITS))
+    scaled_fraction = (p - whole) * unit
+    fraction_units = F.floor(scaled_fraction)
+    rest_units = (scaled_fraction - fraction_units) * unit
     t = f"_{out}"
     df = df.withColumns(
         {
             f"{t}_count": F.count(F.lit(1)).over(frame),
             f"{t}_whole": F.sum(whole.cast("bigint")).over(frame),
-            f"{t}_frac": F.sum(fraction_units).over(frame),
+            f"{t}_frac": F.sum(fraction_units.cast("bigint")).over(frame),
+            f"{t}_rest": F.sum(rest_units.cast("bigint")).over(frame),
         }
     )
-    ws, fs = F.col(f"{t}_whole"), F.col(f"{t}_frac")
+    ws, fs, rs = F.col(f"{t}_whole"), F.col(f"{t}_frac"), F.col(f"{t}_rest")
     full = F.col(f"{t}_count") == F.lit(n)
     df = df.withColumn(
         f"{t}_approx",
-        F.when(full, (ws.cast("double") + fs.cast("double") / F.lit(float(2**_FRACTION_BITS))) / F.lit(float(n))),
+        F.when(full, (ws.cast("double") + (fs.cast("double") + rs.cast("double") / unit) / unit) / F.lit(float(n))),
     )
     scaled = F.col(f"{t}_approx") * F.lit(100.0)
     near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) <= F.lit(_NEAR_HALF) * (F.abs(scaled) + F.lit(1.0))
     df = df.withColumn(f"{t}_near", F.coalesce(near_half, F.lit(False)))
-    df = df.withColumn(
-        # The exact window sum, scaled by 2**53, as a whole number (only where it is needed).
-        f"{t}_num",
-        F.when(
-            F.col(f"{t}_near"),
-            (ws.cast(_INT) * F.lit(2**_FRACTION_BITS).cast(_INT) + fs.cast(_INT)).cast(_INT),
-        ),
+    scale = F.lit(2**_FRACTION_BITS).cast(_INT)
+    carried = F.shiftright(rs, _FRACTION_BITS)
+    usual = (ws.cast(_INT) * scale).cast(_INT) + (fs + carried).cast(_INT)
+    small = ((ws.cast(_INT) * scale + fs.cast(_INT)).cast(_INT) * scale).cast(_INT) + rs.cast(_INT)
+    below_one = F.col(f"{t}_approx") < 1
+    df = df.withColumns(
+        {
+            # The exact window sum as a whole number of units (only where it is needed).
+            f"{t}_num": F.when(F.col(f"{t}_near"), F.when(below_one, small).otherwise(usual)).cast(_INT),
+            f"{t}_more": ~below_one & (rs != F.shiftleft(carried, _FRACTION_BITS)),
+        }
     )
-    df = _with_nearest_double(df, out, f"{t}_num", n, f"{t}_approx", f"{t}_near")
-    return df.drop(f"{t}_count", f"{t}_whole", f"{t}_frac", f"{t}_num", f"{t}_approx", f"{t}_near")
+    df = _with_nearest_double(df, out, f"{t}_num", f"{t}_more", n, f"{t}_approx", f"{t}_near")
+    return df.drop(*(f"{t}_{name}" for name in ("count", "whole", "frac", "rest", "num", "more", "approx", "near")))
 
 
 def pct_change(group: Sequence[str] = ()) -> Column:

@@ -109,34 +109,24 @@ def batch_failures(enriched: DataFrame, batch_col: str) -> DataFrame:
     return per_batch.withColumn("passed", passed)
 
 
-# Verdict tables hold one small row per batch; below this many batches they
-# are broadcast to the enriched rows instead of shuffling those by batch.
-MAX_BROADCAST_BATCHES = 1_000_000
-
-
 def first_passing_rows(
     enriched: DataFrame,
     verdicts: DataFrame,
     batch_col: str,
     order_col: str,
     stored_keys: DataFrame,
-    batch_count: int | None = None,
 ) -> DataFrame:
     """For each key not in ``stored_keys``, the row of the earliest passing batch that carries it.
 
     ``enriched`` holds every batch's rows tagged with ``batch_col``;
     ``verdicts`` has one row per batch with ``passed`` and the batch's
-    position ``order_col``.  The verdict table has exactly one small row per
-    batch, so when the caller knows ``batch_count`` and it is at most
-    ``MAX_BROADCAST_BATCHES`` the table is broadcast; otherwise Spark picks
-    the join from measured sizes.  The result keeps ``batch_col`` so callers
+    position ``order_col``.  Pass verdicts that are already computed, so that
+    Spark picks the join by their real size.  The result keeps ``batch_col`` so callers
     can count inserts per batch.
     """
     from marketbars.functions.columns import trend_signal
 
     passing = verdicts.where(F.col("passed")).select(batch_col, order_col)
-    if batch_count is not None and batch_count <= MAX_BROADCAST_BATCHES:
-        passing = F.broadcast(passing)
     candidates = enriched.join(passing, batch_col)
     unseen = new_rows(candidates, stored_keys)
     # min_by over fixed-width columns keeps the aggregation hash-based with

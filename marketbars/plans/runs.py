@@ -22,6 +22,7 @@ from marketbars.operators.indicators import ENRICHED_BARS_SQL, enrich
 from marketbars.operators.ordering import with_position
 from marketbars.operators.quality import ValidationError, validate
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA, RUN_REPORT_SCHEMA
+from marketbars.session import work_folder
 from marketbars.sinks.files import (
     StoreTarget,
     append_rows,
@@ -98,12 +99,6 @@ def insert_if_absent(
         batch.unpersist()
 
 
-# A run fetches each watched ticker about once, so its fetch ids form a
-# short list.  Up to this many ids are pushed into the feed scan as an IN
-# filter, which lets Parquet skip row groups by their statistics.
-MAX_PUSHED_FETCH_IDS = 100_000
-
-
 def backup_new_rows(batch: DataFrame, stored_keys: DataFrame, folder: str) -> str | None:
     """The older loader's backup: a CSV of only the new rows, written only when there are any.
 
@@ -116,12 +111,14 @@ def backup_new_rows(batch: DataFrame, stored_keys: DataFrame, folder: str) -> st
 
 
 def run_batch(feed: DataFrame, deliveries: DataFrame, run_id: int) -> DataFrame:
-    """Every landed row of one run's fetches, replays included."""
+    """Every landed row of one run's fetches, replays included.
+
+    A run's fetch ids lie close together, so their range lets the scan skip most row groups.
+    """
     fetches = deliveries.where(F.col("run_id") == F.lit(run_id)).select("delivery_id")
-    ids = [r[0] for r in fetches.limit(MAX_PUSHED_FETCH_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_FETCH_IDS:
-        return feed.where(F.col("delivery_id").isin(ids)) if ids else feed.limit(0)
-    return feed.join(fetches, "delivery_id", "left_semi").select(*feed.columns)
+    lowest, highest = fetches.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    near = feed.where(F.col("delivery_id").between(lowest, highest))
+    return near.join(fetches, "delivery_id", "left_semi").select(*feed.columns)
 
 
 def run_with_report(
@@ -140,7 +137,8 @@ def run_with_report(
     (close, volume, key rules in that order), back up the whole batch and
     insert unseen keys.  A failed run writes nothing, neither backup nor
     target, and raises ``RunFailed`` carrying the report unless
-    ``raise_on_failure`` is false.
+    ``raise_on_failure`` is false.  Any error, such as a malformed date, fails
+    the run and is named in its report.
     """
     start = time.time()
     report = RunReport(run_id)
@@ -156,7 +154,7 @@ def run_with_report(
             report.rows_inserted = result.rows_inserted
         finally:
             enriched.unpersist()
-    except (ValidationError, _EmptyRun) as exc:
+    except Exception as exc:  # whatever stops a run belongs in its report
         report.status = "failed"
         report.errors.append(str(exc))
     finally:
@@ -215,25 +213,25 @@ def staged_extract(feed: DataFrame, deliveries: DataFrame, run_id: int, raw_stag
     return read_stage(raw.sparkSession, raw_stage, RAW_BAR_SCHEMA, fmt, ("Volume",)).count()
 
 
-def staged_transform(spark: SparkSession, raw_stage: str, enriched_stage: str, run_ts: dt.datetime, fmt: str = "parquet") -> bool:
-    """Transform job: read only the raw stage, enrich, validate, and write the enriched stage if it passes."""
+def staged_transform(spark: SparkSession, raw_stage: str, enriched_stage: str, run_ts: dt.datetime, fmt: str = "parquet") -> None:
+    """Transform job: read only the raw stage, enrich, validate, and write the enriched stage.
+
+    An empty stage or a broken rule raises ``ValidationError``, so that no load
+    follows; use a new enriched stage for each run.
+    """
     raw = read_stage(spark, raw_stage, RAW_BAR_SCHEMA, fmt, ("Volume",))
     if raw.isEmpty():
-        return False
+        raise ValidationError("the raw stage holds no bars")
     enriched = enrich(raw, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         validate(enriched)
         write_stage(enriched, enriched_stage, fmt)
-        return True
-    except ValidationError as exc:
-        log.warning("transform stage failed validation; no enriched stage written: %s", exc)
-        return False
     finally:
         enriched.unpersist()
 
 
 def staged_load(spark: SparkSession, enriched_stage: str, target: StoreTarget, backup_folder: str | None, fmt: str = "parquet") -> int:
-    """Load job: read only the enriched stage and insert the rows whose key is not stored."""
+    """Load job: read only the enriched stage, which must exist, and insert the rows whose key is not stored."""
     enriched = read_stage(spark, enriched_stage, ENRICHED_SCHEMA, fmt, ("volume",))
     return insert_if_absent(spark, enriched, target, backup_folder).rows_inserted
 
@@ -259,21 +257,23 @@ def replay_runs(
     one report row per run (``seq, run_id, status, rows_extracted,
     rows_inserted``) and the inserted rows tagged with their run.
     """
-    run_count = deliveries.select("run_id").distinct().count()
+    spark = feed.sparkSession
 
-    def per_run(table: DataFrame) -> DataFrame:
-        """Per-run tables have one row per run: broadcast them when the run count allows."""
-        return F.broadcast(table) if run_count <= loading.MAX_BROADCAST_BATCHES else table
+    def written(table: DataFrame, purpose: str) -> DataFrame:
+        """``table`` computed once; what reads it knows its real size."""
+        path = work_folder(spark, purpose)
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
 
     runs = deliveries.groupBy("run_id").agg(F.min("requested_at").alias("_first_request"))
     runs = with_position(runs, [F.col("_first_request").asc(), F.col("run_id").asc()], "seq")
     tagged = feed.join(deliveries.select("delivery_id", "run_id"), "delivery_id")
     extracted = tagged.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_extracted"))
-    enriched = loading.enrich_batches(raw_bars_with(tagged, "run_id"), run_ts, ["run_id"])
+    enriched = written(loading.enrich_batches(raw_bars_with(tagged, "run_id"), run_ts, ["run_id"]), "replay-enriched")
     checks = loading.batch_failures(enriched, "run_id")
     verdicts = (
-        runs.join(per_run(extracted), "run_id", "left")
-        .join(per_run(checks), "run_id", "left")
+        runs.join(extracted, "run_id", "left")
+        .join(checks, "run_id", "left")
         .select(
             "run_id",
             "seq",
@@ -281,8 +281,9 @@ def replay_runs(
             (F.coalesce(F.col("passed"), F.lit(True)) & F.col("rows_extracted").isNotNull()).alias("passed"),
         )
     )
-    first = loading.first_passing_rows(enriched, verdicts, "run_id", "seq", stored_keys, run_count)
-    counts = per_run(loading.inserted_per_batch(first, "run_id"))
+    verdicts = written(verdicts, "replay-verdicts")
+    first = loading.first_passing_rows(enriched, verdicts, "run_id", "seq", stored_keys)
+    counts = loading.inserted_per_batch(first, "run_id")
     reports = verdicts.join(counts, "run_id", "left").select(
         "seq",
         "run_id",

@@ -9,8 +9,10 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +63,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, whole_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV with a header and a fixed schema; malformed values fail the read.
 
-    Columns in ``whole_columns`` are read as doubles and cast to BIGINT, so
-    that ``100.0`` reads as 100 instead of turning into NULL.
+    The header must name the schema's columns in order.  Columns in
+    ``whole_columns`` are read as doubles and cast to BIGINT, so that ``100.0``
+    reads as 100 instead of turning into NULL; ``100.7`` fails the read.
     """
     read_schema = T.StructType(
         [
@@ -70,8 +73,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, whole_columns
             for f in schema.fields
         ]
     )
-    df = spark.read.schema(read_schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read.schema(read_schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
+    df = reader.option("enforceSchema", "false").csv(path)
+
+    def value(field: T.StructField) -> F.Column:
+        column = F.col(field.name)
+        if field.name in whole_columns:
+            error = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), column.cast("string")))
+            column = F.when(column.isNull() | (column == F.floor(column)), column).otherwise(error.cast("double"))
+        return column.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(value, schema.fields))
 
 
 # Backups and stages are versioned instead of overwritten: every write goes to a
@@ -128,10 +140,10 @@ def write_stage(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
 
 
 def read_stage(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet", whole_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The current (newest) stage in ``folder``, read back with its fixed schema."""
+    """The current (newest) stage in ``folder``, read back with its fixed schema; a missing stage is an error."""
     path = latest_version(spark, folder)
     if path is None:
-        return spark.createDataFrame([], schema)
+        raise FileNotFoundError(f"no stage has been written to {folder}")
     if fmt == "csv":
         return read_csv(spark, path, schema, whole_columns)
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
@@ -142,10 +154,13 @@ class StoreTarget:
     """Where stored bars live: a Parquet folder, or a database table reached over JDBC.
 
     A folder target is partitioned by ``load``: every load appends one new
-    partition, so a rerun of a load replaces exactly its own files.
+    partition, so a rerun of a load replaces exactly its own files.  ``base``
+    names folders of stored bars that are read together with it and never
+    written.
     """
 
     path: str | None = None
+    base: tuple[str, ...] = ()
     jdbc_url: str | None = None
     jdbc_table: str = "stock_daily"
     jdbc_properties: dict = field(default_factory=dict)
@@ -157,9 +172,22 @@ class StoreTarget:
         return self.jdbc_url is not None
 
 
-def _absent_table_error(exc: Exception) -> bool:
-    text = str(exc).lower()
-    return any(s in text for s in ("does not exist", "not found", "invalid object name", "no such table"))
+#: SQLSTATE codes for a missing table: PostgreSQL, the ODBC standard (also MySQL and H2), SQL Server.
+_MISSING_TABLE = frozenset({"42P01", "42S02", "S0002"})
+
+
+def absent_table(error: Exception) -> bool:
+    """Whether a read failed because its table doesn't exist: a cause has the SQLSTATE for that."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        state = getattr(cause, "getSQLState", None)
+        try:
+            if state is not None and state() in _MISSING_TABLE:
+                return True
+        except Py4JError:  # this cause is no SQL error
+            pass
+        cause = cause.getCause()
+    return False
 
 
 def read_target(spark: SparkSession, target: StoreTarget, exclude_load: str | None = None) -> DataFrame:
@@ -173,17 +201,18 @@ def read_target(spark: SparkSession, target: StoreTarget, exclude_load: str | No
             df = spark.read.jdbc(target.jdbc_url, target.jdbc_table, properties=target.jdbc_properties)
             df.schema  # resolves the table now
         except Exception as exc:
-            if _absent_table_error(exc):
+            if absent_table(exc):
                 return spark.createDataFrame([], STORED_SCHEMA)
             raise
         return df.select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA.fields])
+    bases = [spark.read.schema(STORED_SCHEMA).parquet(folder).select(*STORED_COLUMNS) for folder in target.base]
     if not path_exists(spark, target.path):
-        return spark.createDataFrame([], STORED_SCHEMA)
+        return reduce(DataFrame.unionAll, bases) if bases else spark.createDataFrame([], STORED_SCHEMA)
     schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("load", T.StringType())])
     df = spark.read.schema(schema).parquet(target.path)
     if exclude_load is not None:
         df = df.where(~F.col("load").eqNullSafe(F.lit(exclude_load)))
-    return df.select(*STORED_COLUMNS)
+    return reduce(DataFrame.unionAll, [*bases, df.select(*STORED_COLUMNS)])
 
 
 def read_target_keys(spark: SparkSession, target: StoreTarget, exclude_load: str | None = None) -> DataFrame:

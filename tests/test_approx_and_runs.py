@@ -71,8 +71,8 @@ def test_staged_run_stores_what_a_single_run_stores(spark, data_dir, scratch):
     staged = StoreTarget(path=f"{scratch}/staged")
     append_rows(read_stored(spark, root), staged, "initial")
     extracted = runs.staged_extract(feed, deliveries, run_id, f"{scratch}/raw")
-    passed = runs.staged_transform(spark, f"{scratch}/raw", f"{scratch}/enriched", DEFAULT_RUN_TS)
-    inserted = runs.staged_load(spark, f"{scratch}/enriched", staged, f"{scratch}/b2") if passed else 0
+    runs.staged_transform(spark, f"{scratch}/raw", f"{scratch}/enriched", DEFAULT_RUN_TS)
+    inserted = runs.staged_load(spark, f"{scratch}/enriched", staged, f"{scratch}/b2")
 
     assert (extracted, inserted) == (report.rows_extracted, report.rows_inserted)
     assert spark_rows(read_target(spark, staged)) == spark_rows(read_target(spark, single))

@@ -26,7 +26,7 @@ prices = st.one_of(
     st.just(float("nan")),
     st.sampled_from([0.0, -1.5]),
     st.integers(min_value=100, max_value=100_000).map(lambda c: c / 100),
-    st.floats(min_value=1, max_value=60_000, allow_nan=False, allow_infinity=False),
+    st.floats(min_value=0.001, max_value=60_000, allow_nan=False, allow_infinity=False),
 )
 volumes = st.one_of(st.none(), st.just(0), st.just(-3), st.integers(min_value=1, max_value=10**9))
 date_texts = st.one_of(
