@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master")
+    parser.add_argument("--checkpoint-dir")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
-    spark = build_session(args.master)
+    spark = build_session(args.master, checkpoint_dir=args.checkpoint_dir)
     result = table[args.job](spark, args.folder)
     if args.out:
         writer = result.write.mode("errorifexists")
