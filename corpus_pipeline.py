@@ -26,33 +26,53 @@ from marketbars.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the quality rules keep."""
-    kept = judged_documents(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that the quality rules keep.
+
+    Each row is judged by its own text, also where ids are missing or repeated.
+    """
+    own = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
+    kept = judged_documents(docs.select(own.alias("doc_id"), "text")).where("kept").select("doc_id").distinct()
+    return docs.join(kept, own == kept["doc_id"], "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies (5-word shingles, 0.8 or more).
 
-    Documents without words are copies of nothing and stay.
+    Documents without words are copies of nothing and stay.  Rows that repeat
+    an id are one document and stay once.  A document without an id takes part
+    under a hash of its text.
     """
-    first = similar_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    own = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], F.lit("no id")))
+    groups = similar_documents(docs.select(own.alias("doc_id"), "text"), words=5, percent=80)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    first = stored(first, "first-of-group")
+    single, repeated = (first.where(rows).select("doc_id") for rows in ("rows = 1", "rows > 1"))
+    # Only rows that repeat an id need to meet.
+    again = docs.join(repeated, own == repeated["doc_id"], "left_semi").select(own.alias("own"), F.struct("*").alias("document"))
+    once = again.groupBy("own").agg(F.first("document").alias("document")).select("document.*")
+    return docs.join(single, own == single["doc_id"], "left_semi").unionAll(once)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts masked."""
-    found = find_secrets(docs)
-    text = masked(F.col("text"), F.col("secrets"))
-    length = F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("n_chars")).cast("long")
-    return found.withColumns({"text": text, "n_chars": length}).select(docs.columns)
+    found = find_secrets(docs.select("text", F.struct("*").alias("document")))
+    found = found.select("document", F.size("secrets").alias("found"), masked(F.col("text"), F.col("secrets")).alias("masked"))
+    length = F.when(F.col("found") > 0, F.length("masked")).otherwise(F.col("document.n_chars")).cast("long")
+    changed = {"text": F.col("masked"), "n_chars": length}
+    return found.select(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    taken = mixed_documents(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    """Each document as often as the mix of sources takes it.
+
+    Rows of one source that share an id, or have none, share what the mix takes of them.
+    """
+    taken = mixed_documents(docs).groupBy("doc_id", "source").agg(F.avg("copies").alias("copies")).where("copies > 0")
+    same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & docs["source"].eqNullSafe(taken["source"])
+    # A whole number stays as it is; a mean between two numbers becomes either, as often as it should.
+    times = F.floor(taken["copies"] + F.rand(0)).cast("int")
+    document = F.struct(*(docs[name] for name in docs.columns)).alias("document")
+    return docs.join(taken, same).select(document, F.explode(F.array_repeat(F.lit(0), times))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
