@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import log
-from os.path import commonprefix
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,37 +30,45 @@ class UnigramCounts:
     """
 
     def __init__(self, scores: dict[str, float], unknown: float):
-        self._scores, self._unknown = scores, unknown
-        self._longest = max(map(len, scores), default=1)
+        # Every ending of a piece, so that the search for pieces that end at a place stops early.
+        self._endings = {piece[start:]: -inf for piece in scores for start in range(len(piece))} | scores
+        self._unknown = unknown
         self._counts: dict[str, int] = {}
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._counts) + len(words) > REMEMBERED:
-            self._counts.clear()
-        scores, longest, unknown = self._scores, self._longest, self._unknown
-        branch, before = [(0.0, 0)], ""  # the score and the negative count of tokens of each prefix
+        piece_score, unknown = self._endings.get, self._unknown
+        # The best score of each prefix of the current word, and its number of tokens.
+        scores, tokens, before = [0.0], [0], ""
         for word in sorted(words):
-            del branch[len(commonprefix((before, word))) + 1 :]
-            for end in range(len(branch), len(word) + 1):
-                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-                score, count = branch[end - 1]
-                best = (score + size * unknown, count - size)
-                for start in range(max(0, end - longest), end):
-                    piece = scores.get(word[start:end])
-                    if piece is not None:
-                        score, count = branch[start]
-                        best = max(best, (score + piece, count - 1))
-                branch.append(best)
+            shared = 1
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
+            del scores[shared:], tokens[shared:]
+            for end in range(shared, len(word) + 1):
+                last = word[end - 1]
+                size = 1 if last < "\x80" else len(last.encode("utf-8", "surrogatepass"))
+                best, fewest = scores[-1] + size * unknown, tokens[-1] + size
+                for start in range(end - 1, -1, -1):
+                    score = piece_score(word[start:end])
+                    if score is None:
+                        break
+                    score += scores[start]
+                    if score > best or score == best and tokens[start] + 1 < fewest:
+                        best, fewest = score, tokens[start] + 1
+                scores.append(best)
+                tokens.append(fewest)
             before = word
-            self._counts[word] = -branch[-1][1]
+            self._counts[word] = tokens[-1]
 
     def count(self, texts: list[list[str]]) -> list[int]:
         """The number of tokens of each list of words."""
-        self._learn({word for words in texts for word in words} - self._counts.keys())
-        missing = {word for words in texts for word in words} - self._counts.keys()
-        if missing:  # the store was emptied meanwhile
-            self._learn(missing)
-        return [sum(map(self._counts.__getitem__, words)) for words in texts]
+        words = set().union(*texts)
+        if len(self._counts) + len(words) > REMEMBERED:
+            self._counts.clear()
+        self._learn(words.difference(self._counts))
+        return [sum(map(self._counts.__getitem__, own)) for own in texts]
 
 
 @lru_cache(maxsize=2)
@@ -93,7 +100,7 @@ def token_counts(documents: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                words = [[WORD_START + word for word in text.split(" ") if word] for text in part.column(1).to_pylist()]
+                words = [list(map(WORD_START.__add__, filter(None, text.split(" ")))) for text in part.column(1).to_pylist()]
                 columns = [part.column(0), pa.array(map(len, words), pa.int64()), pa.array(counts.count(words), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens"])
 
