@@ -1,91 +1,245 @@
-"""Licences of files: notices matched to templates, and licence files that hold for their directories.
+"""Licences of files: notices and licence texts matched to templates, and licence files that hold for their directories.
 
-Sentences that mention a licence are compared with the templates by the cosine
-of their TF-IDF vectors.  A file without a notice of its own takes the licence
-of the nearest directory above it that has a licence file.  Everything is
-computed with DataFrame expressions.
+A notice may be a line, a sentence or a paragraph of a header that runs over
+several lines; a licence file is also compared as a whole with the texts in
+``licence_texts``.  All are compared as sets of words by the cosine of their
+weights, where rare words weigh more.  The closest template only gives the
+family of the licence.  Its member follows from the terms that set near
+licences apart: version, affero, lesser, noncommercial and the like.  A file
+without a notice of its own takes the licence of the nearest directory above it
+that has a licence file.  Everything is computed with DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
 from math import log, sqrt
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: SPDX identifiers and the wording of their usual notices.
+#: Families of licences and the wording of their usual notices, headers and titles.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "SPDX-License-Identifier: MIT"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "Redistribution and use in source and binary forms, with or without modification, are permitted", "SPDX-License-Identifier: BSD-3-Clause"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "GPL": [
+        "This work is licensed under the GNU General Public License, version",
+        "Licensed under the GNU Lesser General Public License, version",
+        "Licensed under the GNU Affero General Public License, version",
+        "Released under the GPL version", "Released under the LGPL version", "Released under the AGPL version",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version of the License, or (at your option) any later version.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version of the License, or (at your option) any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "version as published by the Free Software Foundation.",
+        "GNU General Public License Version June", "GNU Lesser General Public License Version June",
+        "GNU Library General Public License Version June", "GNU Affero General Public License Version November",
+    ],
+    "Apache": [
+        "Licensed under the Apache License, Version",
+        'Licensed under the Apache License, Version (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at",
+        "Apache License Version January http://www.apache.org/licenses/",
+    ],
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/",
+        "The contents of this file are subject to the Mozilla Public License Version (the \"License\"); you may not use this file "
+        "except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+        "Mozilla Public License Version",
+    ],
+    "CC-BY": [
+        "Licensed under CC BY", "Licensed under CC BY-SA", "Licensed under CC BY-NC", "Licensed under CC BY-ND",
+        "Licensed under CC BY-NC-SA", "Licensed under CC BY-NC-ND",
+        *(
+            start + kind + end
+            for kind in ("", "-ShareAlike", "-NonCommercial", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives")
+            for start, end in (
+                ("This work is licensed under a Creative Commons Attribution", " International License"),
+                ("Creative Commons Attribution", " International Public License"),
+                (
+                    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+                    "of this Creative Commons Attribution",
+                    ' International Public License ("Public License").',
+                ),
+            )
+        ),
+    ],
+    "GFDL": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, "
+        "Version or any later version published by the Free Software Foundation",
+        "GNU Free Documentation License Version November",
+    ],
+    "BSD": [
+        "Use of this source code is governed by a BSD-style license",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:",
+    ],
+    "MIT": [
+        "Released under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions:",
+    ],
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal License"],
+    "Artistic": ["The Artistic License"],
 }
-TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
-NOTICE = r"(?i)licen[cs]e|spdx|permission is hereby granted|redistribution and use"
+#: The family of each whole text; the texts of one family differ in version and kind.
+TEXTS = Path(__file__).parent / "licence_texts"
+WORD = r"[a-z]+"
+NOTICE = r"(?i)licen[cs]e|spdx|\b[al]?gpl|permission is hereby granted|permission to use|redistribution and use"
+DECLARED = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]es?|copying|unlicen[cs]e)([.-][^/]*)?$"
+#: A line without words, or with a copyright notice, ends a paragraph.
+PARAGRAPH_END = r"(?im)^[^\p{L}\p{N}\n]*(?:(?:copyright\s+(?:\(c\)|©|[0-9]{4})|c\)\s*[0-9]|all rights reserved)[^\n]*)?$"
+#: Where a notice begins inside a paragraph that says other things first.
+OPENING = (
+    r"(?i)(?=\b(?:this (?:program|library|file|software|work|source code form) is|licensed under|released under|permission (?:is|to use)"
+    r"|redistribution and use|the contents of this file are|use of this source)\b)"
+)
+#: The name of a family, after which its version stands.
+NAMES = {
+    "GPL": r"general public licen[cs]e|\b[al]?gpl",
+    "Apache": r"apache",
+    "MPL": r"mozilla public licen[cs]e|\bmpl",
+    "CC-BY": r"creative ?commons|\bcc by|licenses by|attribution",
+    "GFDL": r"free documentation licen[cs]e|\bgfdl",
+}
 LEAST = 0.75
 
 
-def _weights() -> tuple[list[tuple[str, dict[str, float]]], dict[str, float], float]:
-    """Each notice's unit vector, the inverse document frequency of each term, and that of other terms."""
-    notices = [(name, Counter(re.findall(TERM, text.lower()))) for name, texts in TEMPLATES.items() for text in texts]
-    often = Counter(term for _, terms in notices for term in terms)
-    rare = log(1 + len(notices))
-    idf = {term: log(1 + len(notices) / count) for term, count in often.items()}
+def _words(text: str) -> set[str]:
+    return set(re.findall(WORD, text.lower()))
+
+
+@cache
+def _weights(whole: bool) -> tuple[list[tuple[str, dict[str, float]]], dict[str, float], float]:
+    """Each template's family and unit vector, the squared weight of each word, and that of other words."""
+    if whole:
+        families = {"GPL": "GPL", "LGPL": "GPL", "CC0": "CC0-1.0"}
+        texts = [(path.name.removesuffix(".txt").split("-")[0], path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+        templates = [(families.get(name, name), _words(text)) for name, text in texts]
+    else:
+        templates = [(family, _words(text)) for family, texts in TEMPLATES.items() for text in texts]
+    # A word counts once for each family, however many notices the family has.
+    often = Counter(word for name in {name for name, _ in templates} for word in set().union(*(w for n, w in templates if n == name)))
+    families = len({name for name, _ in templates})
+    squares = {word: log(1 + families / count) ** 2 for word, count in often.items()}
     vectors = []
-    for name, terms in notices:
-        length = sqrt(sum((count * idf[term]) ** 2 for term, count in terms.items()))
-        vectors.append((name, {term: count * idf[term] / length for term, count in terms.items()}))
-    return vectors, idf, rare
+    for name, words in templates:
+        length = sqrt(sum(squares[word] for word in words))
+        vectors.append((name, {word: squares[word] / length for word in sorted(words)}))
+    return vectors, squares, log(1 + families) ** 2
 
 
 def _map(values: dict[str, float]) -> Column:
-    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
-
-
-def best_notice(text: Column) -> Column:
-    """The licence whose template is closest to a sentence of ``text``: ``similarity`` and ``licence``, or null."""
-    vectors, idf, rare = _weights()
-    templates = F.array(*(F.struct(F.lit(name).alias("licence"), _map(vector).alias("terms")) for name, vector in vectors))
-    sentences = F.filter(F.split(text, r"\n|(?<=[.!?;])\s"), lambda sentence: sentence.rlike(NOTICE))
-
-    def matched(sentence: Column) -> Column:
-        terms = F.regexp_extract_all(F.lower(sentence), F.lit(TERM), F.lit(0))
-        counted = F.transform(
-            F.array_distinct(terms),
-            lambda term: F.struct(
-                term.alias("term"),
-                (F.size(F.filter(terms, lambda x: x == term)) * F.coalesce(_map(idf)[term], F.lit(rare))).alias("weight"),
-            ),
-        )
-        length = F.sqrt(F.aggregate(counted, F.lit(0.0), lambda total, x: total + x["weight"] * x["weight"]))
-        return F.array_max(
-            F.transform(
+    """``values`` as a constant that is read from one string, so that a plan with thousands of words stays small."""
+    text = ",".join(f"{word}:{value!r}" for word, value in values.items())
+    return F.str_to_map(F.lit(text), F.lit(","), F.lit(":")).cast("map<string,double>")
+
+
+def _closest(part: Column, whole: bool) -> Column:
+    """The template closest to ``part``: ``similarity`` and ``family``."""
+    vectors, squares, rare = _weights(whole)
+    templates = F.array(*(F.struct(F.lit(name).alias("family"), _map(vector).alias("words")) for name, vector in vectors))
+    longest = max(sum(squares[word] for word in vector) for _, vector in vectors)
+    total = lambda words, weight: F.aggregate(words, F.lit(0.0), lambda so_far, word: so_far + weight(word))
+
+    def compared(words: Column) -> Column:
+        known = F.array_intersect(words, F.split(F.lit(" ".join(squares)), " "))
+        return F.transform(F.array(F.struct(known.alias("known"), (F.size(words) - F.size(known)).alias("others"))), weighed)[0]
+
+    def weighed(words: Column) -> Column:
+        square = total(words["known"], lambda word: _map(squares)[word]) + words["others"] * rare
+
+        def best(square: Column) -> Column:
+            matches = F.transform(
                 templates,
                 lambda template: F.struct(
-                    (
-                        F.aggregate(
-                            counted,
-                            F.lit(0.0),
-                            lambda total, x: total + x["weight"] * F.coalesce(template["terms"][x["term"]], F.lit(0.0)),
-                        )
-                        / length
-                    ).alias("similarity"),
-                    template["licence"].alias("licence"),
+                    (total(words["known"], lambda word: F.coalesce(template["words"][word], F.lit(0.0))) / F.sqrt(square)).alias("similarity"),
+                    template["family"].alias("family"),
                 ),
             )
-        )
+            # A part that weighs more than this can't come close enough to any template.
+            return F.when((square > 0) & (square <= longest / LEAST**2 * 1.001), F.array_max(matches))
+
+        return F.transform(F.array(square), best)[0]
+
+    words = F.array_distinct(F.regexp_extract_all(F.lower(part), F.lit(WORD), F.lit(0)))
+    return F.transform(F.array(words), compared)[0]
+
+
+def _member(part: Column, family: Column, text: Column) -> Column:
+    """``stated`` and ``licence``: the member of ``family`` that ``part`` of ``text`` names, without a version if it states none."""
+    plain = F.regexp_replace(F.lower(part), r"[^a-z0-9.]+", " ")
+    version = F.lit("")
+    for name, pattern in NAMES.items():
+        number = F.regexp_extract(plain, rf"(?:{pattern})(?:[^0-9]{{0,200}}?\bv(?:ersion)?\.? ?|[^0-9.]{{0,60}})([1-9](?:\.[0-9]+)?)(?![0-9])", 1)
+        version = F.when(family == name, number).otherwise(version)
+    version = F.when(version.rlike(r"^[0-9]$"), F.concat(version, F.lit(".0"))).otherwise(version)
+    gnu = F.substring(F.regexp_extract(plain, r"(?:affero|lesser|library|gnu) general public|\b[al]?gpl", 0), 1, 1)
+    kind = lambda pattern, name: F.when(plain.rlike(pattern), F.lit(name)).otherwise("")
+    commons = F.concat(
+        F.lit("CC-BY"), kind(r"\bnc\b|non ?commercial", "-NC"), kind(r"\bnd\b|no ?deriv", "-ND"), kind(r"\bsa\b|share ?alike", "-SA")
+    )
+    clauses = (
+        F.when(text.rlike(r"(?i)advertising\W+materials"), "BSD-4-Clause")
+        .when(text.rlike(r"(?i)\bendorse\b") | ~text.rlike(r"(?i)must\W+reproduce"), "BSD-3-Clause")
+        .otherwise("BSD-2-Clause")
+    )
+    base = (
+        F.when(family == "GPL", F.when(gnu == "a", "AGPL").when(gnu == "l", "LGPL").otherwise("GPL"))
+        .when(family == "CC-BY", commons)
+        .when(family == "BSD", clauses)
+        .otherwise(family)
+    )
+    return F.struct(
+        (~family.isin(*NAMES) | (version != "")).alias("stated"),
+        F.when(version == "", base).otherwise(F.concat(base, F.lit("-"), version)).alias("licence"),
+    )
+
+
+def best_notice(text: Column, licence_file: Column) -> Column:
+    """The licence whose template is closest to a part of ``text``: ``stated``, ``similarity`` and ``licence``, or null.
+
+    Parts are lines, sentences and paragraphs, and the whole text of a
+    ``licence_file``.  A notice that states its version comes before one that
+    doesn't (``stated``).  An SPDX tag is taken at its word, but for "-only" and
+    "-or-later", which licences here don't tell apart.
+    """
+    item = "struct<stated:boolean,similarity:double,licence:string>"
+    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda part: part.rlike(NOTICE))
+    openings = F.flatten(F.transform(paragraphs, lambda part: F.split(part, OPENING)))
+    lines = F.flatten(F.transform(paragraphs, lambda part: F.split(part, r"\n|(?<=[.!?;])\s")))
+    parts = F.array_distinct(F.filter(F.concat(lines, openings, paragraphs), lambda part: part.rlike(NOTICE)))
+
+    def matched(whole: bool):
+        def match(part: Column) -> Column:
+            def named(close: Column) -> Column:
+                member = _member(part, close["family"], text)
+                return F.when(close["similarity"] >= LEAST, F.struct(member["stated"], close["similarity"], member["licence"]).cast(item))
+
+            return F.transform(F.array(_closest(part, whole)), named)[0]
+
+        return match
 
-    best = F.array_max(F.filter(F.transform(sentences, matched), lambda match: match["similarity"] >= LEAST))
-    return F.when(text.rlike(NOTICE), best)
+    tag = F.regexp_replace(F.regexp_extract(text, DECLARED, 1), r"(?<=[0-9])(?:-only|-or-later|\+)", "")
+    declared = F.when(tag != "", F.struct(F.lit(True), F.lit(1.0), tag).cast(item))
+    whole = F.transform(F.filter(F.array(text), lambda _: licence_file), matched(True))
+    return F.when(text.rlike(NOTICE), F.coalesce(declared, F.array_max(F.concat(F.transform(parts, matched(False)), whole))))
 
 
 def file_licences(files: DataFrame) -> DataFrame:
@@ -99,7 +253,8 @@ def file_licences(files: DataFrame) -> DataFrame:
     empty result; other columns are ignored.
     """
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    own = files.select("path", folder.alias("folder"), best_notice(F.coalesce("text", F.lit(""))).alias("match"))
+    named = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+    own = files.select("path", folder.alias("folder"), best_notice(F.coalesce("text", F.lit("")), named).alias("match"))
     licensed = (
         own.where(F.col("match").isNotNull() & F.col("path").rlike(LICENCE_FILE))
         .groupBy(F.col("folder").alias("ancestor"))
