@@ -35,34 +35,44 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSED_BY_NEXT = {"p": None, "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 _OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-_BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|side-?bar|foot\w*|masthead|cookies?|consent|"
-    r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommend\w*|comments?|disqus|replies|respond|"
-    r"legal|copyright|widget|pagination|pager|login|signup|search)(?=$|[\s_-])",
+_PLAIN = r"ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|side-?bar|foot\w*|masthead|cookies?|popup|modal|newsletter|" \
+    r"subscribe|share|sharing|comments?|disqus|widget|pagination|pager|login|signup"
+_PART = r"area|banner|bar|block|bottom|box|buttons?|consent|container|form|group|inner|items?|left|links?|lists?|notice|page|post|" \
+    r"primary|right|secondary|section|site|slot|social|top|unit|wrap|wrapper"
+#: A class that says nothing but that the element is boilerplate.
+_BOILERPLATE_CLASS = re.compile(rf"(?:^|\s)(?:(?:{_PART})[_-]+)*(?:{_PLAIN})(?:[_-]+(?:{_PLAIN}|{_PART}))*(?=$|\s)", re.I)
+#: A class or id with a word that may also be the subject of a text, or the state of a layout.
+_DOUBTFUL_NAME = re.compile(
+    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:{_PLAIN}|banner|consent|notices?|alert|social|related|recommend\w*|replies|"
+    r"respond|legal|copyright|search)(?=$|[\s_-])",
     re.I,
 )
 _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|entry|story|body|text)(?=$|[\s_-])", re.I)
-_NAMED = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ROLE = re.compile(r"""\brole\s*=\s*["']?([\w-]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
 #: Log-odds of the classifier; positive speaks for content.
 BIAS, IN_ARTICLE, IN_BOILERPLATE, CONTENT_NAME, LINKED, LONG, HEADING, SENTENCE = -0.5, 4.0, -9.0, 1.5, -4.0, 1.0, 0.5, 1.0
+#: For names of boilerplate: a class that says nothing else, and a name that length, few links or an article outweigh.
+BOILERPLATE_CLASS, DOUBTFUL_NAME = -8.0, -2.4
 NEIGHBOUR, SAME_CONTAINER = 0.6, 0.4
 
 
 class _Block:
-    __slots__ = ("parts", "linked", "container", "inside", "outside", "named", "heading")
+    __slots__ = ("parts", "linked", "container", "inside", "outside", "named", "doubts", "heading", "doubt")
 
     def __init__(self, place: tuple):
         self.parts, self.linked = [], 0
-        self.container, self.inside, self.outside, self.named, self.heading = place
+        self.container, self.inside, self.outside, self.named, self.doubts, self.heading = place
+        self.doubt = 0.0
 
 
 def _blocks(html: str) -> list[tuple[str, _Block]]:
     """The text blocks of a page in page order, white space inside made one space."""
-    # An open element: name, number, in an article, in boilerplate, in an element named like content, heading.
-    stack = [("", 0, False, False, False, False)]
+    # An open element: name, number, number of the outermost article around it or 0, in boilerplate, in an element named like
+    # content, the elements around it that are named like boilerplate (number and cost), heading.
+    stack = [("", 0, 0, False, False, (), False)]
     found: list[_Block] = []
     current: _Block | None = None
     links = elements = last = 0
@@ -106,32 +116,62 @@ def _blocks(html: str) -> list[tuple[str, _Block]]:
             continue
         elements += 1
         links = 0
-        _, _, inside, outside, named, _ = stack[-1]
+        _, _, inside, outside, named, doubts, _ = stack[-1]
         attributes = match["attributes"]
-        names = " ".join(filter(None, (x for group in _NAMED.findall(attributes) for x in group))) if "=" in attributes else ""
+        heading = name in ("h1", "h2", "h3", "h4", "h5", "h6")
+        given = [(kind.lower(), a or b or c) for kind, a, b, c in _NAMED.findall(attributes)] if "=" in attributes else []
+        names = " ".join(value for _, value in given)
+        classes = " ".join(value for kind, value in given if kind == "class")
         role = _ROLE.search(attributes) if "role" in attributes else None
         outside = (
             outside
             or name in _OUTSIDE
             or (name == "header" and not inside)
-            or bool(names and name not in ("body", "html", "article", "main") and _BOILERPLATE_NAME.search(names))
             or bool(role and role[1].lower() in _ROLES)
             or bool(attributes and _HIDDEN.search(attributes))
         )
-        inside = inside or name in ("article", "main")
+        if names and name not in ("body", "html", "article", "main"):
+            if _BOILERPLATE_CLASS.search(classes):
+                doubts = (*doubts, (elements, BOILERPLATE_CLASS))
+            elif _DOUBTFUL_NAME.search(classes if heading else names):  # a heading's id repeats its words
+                doubts = (*doubts, (elements, DOUBTFUL_NAME))
+        inside = inside or (elements if name in ("article", "main") else 0)
         named = named or bool(names and _CONTENT_NAME.search(names))
-        stack.append((name, elements, inside, outside, named, name in ("h1", "h2", "h3", "h4", "h5", "h6")))
+        stack.append((name, elements, inside, outside, named, doubts, heading))
     text(unescape(html[last:]))
     texts = (" ".join("".join(block.parts).split()) for block in found)
-    return [(text, block) for text, block in zip(texts, found) if text]
+    blocks = [(text, block) for text, block in zip(texts, found) if text]
+    _weigh_names(blocks)
+    return blocks
+
+
+def _weigh_names(blocks: list[tuple[str, _Block]]) -> None:
+    """Set each block's ``doubt``, the cost of the names around it, without those of elements that contain the page's article.
+
+    That is the article with the most text, if no more text lies outside of
+    articles and of elements named like boilerplate; the articles of a list of
+    comments or teasers don't speak for the list.
+    """
+    if not any(block.doubts for _, block in blocks):
+        return
+    lengths, around = {0: 0}, {}
+    for text, block in blocks:
+        if not block.outside and (block.inside or not block.doubts):
+            lengths[block.inside] = lengths.get(block.inside, 0) + max(0, len(text) - block.linked)
+            around.setdefault(block.inside, {number for number, _ in block.doubts if number < block.inside})
+    article = max(lengths, key=lengths.get)
+    wrappers = around.get(article, set())
+    for _, block in blocks:
+        block.doubt = min((cost for number, cost in block.doubts if number not in wrappers), default=0.0)
 
 
 def _score(text: str, block: _Block) -> float:
     """The classifier's log-odds that a block is content."""
     return (
         BIAS
-        + IN_ARTICLE * block.inside
+        + IN_ARTICLE * (block.inside > 0)
         + IN_BOILERPLATE * block.outside
+        + block.doubt
         + CONTENT_NAME * block.named
         + LINKED * min(1.0, block.linked / len(text))
         + LONG * min(2.0, len(text) / 100)
@@ -194,7 +234,7 @@ def main_text(html: str | None) -> str:
         edges, last = [], {}
         for i, (_, block) in enumerate(blocks):
             # Smoothness ends at the border of an element that is boilerplate as a whole.
-            if i and blocks[i - 1][1].outside == block.outside:
+            if i and (blocks[i - 1][1].outside, blocks[i - 1][1].doubt) == (block.outside, block.doubt):
                 edges.append((i - 1, i, NEIGHBOUR))
             if block.container in last:
                 edges.append((last[block.container], i, SAME_CONTAINER))

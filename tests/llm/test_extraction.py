@@ -43,6 +43,18 @@ def test_main_text():
     )
 
 
+def test_names_of_boilerplate_are_weighed():
+    sentence = "This is a sentence of the story that is long enough to be read."
+    page = f"""<div class="site has-sidebar sidebar-right"><article><h2 id="related-work">Related work</h2><p>{sentence}</p>
+<section id="legal-status"><p>{sentence}</p></section><div class="ad"><p>{sentence * 4}</p></div></article>
+<div class="sidebar"><p>{sentence}</p></div><div class="comments"><article><p>{sentence}</p></article></div></div>"""
+    assert main_text(page) == f"Related work\n\n{sentence}\n\n{sentence}"
+    assert main_text(f'<div class="site has-sidebar"><p>{sentence}</p></div>') == sentence
+    assert main_text(f'<div id="legal"><p>{sentence * 4}</p></div><p>{sentence}</p>') == f"{sentence * 4}\n\n{sentence}"
+    comments = f'<div class="comments"><article><p>{sentence}</p></article></div>'
+    assert main_text(f"<div><p>{sentence * 2}</p></div>{comments * 3}") == sentence * 2
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>One more paragraph of the story.</p>" * 5000 + "</article>"
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<"), (4, "u", "<div" * 2000), (5, "u", PAGE), (5, "u", PAGE), (6, "u", long)]
