@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|button|math|title|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<svg(?=[\s/])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|select|button|title|object|annotation-xml|annotation)(?=[\s/>])[^>]*>"
+    r".*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?=>)|[^>]*+)>|<""",
     re.S | re.I,
 )
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    # Formulas are part of their sentence.
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind, or of a block, closes.

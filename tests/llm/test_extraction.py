@@ -55,6 +55,15 @@ def test_names_of_boilerplate_are_weighed():
     assert main_text(f"<div><p>{sentence * 2}</p></div>{comments * 3}") == sentence * 2
 
 
+def test_formulas_stay_and_drawings_end_at_their_own_tag():
+    start, end = "The energy of a body at rest is", "as everyone knows who has read this."
+    formula = """<math display="block"><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
+<annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math>"""
+    assert main_text(f"<article><p>{start} {formula} {end}</p></article>") == f"{start} E=mc2 {end}"
+    for empty in ('<svg class="a>b" />', "<svg/>", "<math/>", "<math class='x' />", "<svg><text>no</text><path d='M0' /></svg>"):
+        assert main_text(f"<article><p>{start} {empty} {end}</p><p>{end}</p></article>") == f"{start} {end}\n\n{end}"
+
+
 def test_odd_pages(spark):
     long = "<article>" + "<p>One more paragraph of the story.</p>" * 5000 + "</article>"
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<"), (4, "u", "<div" * 2000), (5, "u", PAGE), (5, "u", PAGE), (6, "u", long)]
