@@ -1,9 +1,9 @@
 """Secrets in texts: known forms, and strings that a battery of tests finds random.
 
 The known forms are found by patterns.  Any other run of letters, digits and
-the signs of base64 is a candidate.  Its encoding (hexadecimal, base32 or
-base64) gives the alphabet over which a secret would be uniform, and three
-tests look at it: chi-squared uniformity of its characters, the number of runs
+the signs of base64 is a candidate.  Its encoding (hexadecimal, base32, digits
+with letters of one case, or base64) gives the alphabet over which a secret
+would be uniform, and three tests look at it: chi-squared uniformity of its characters, the number of runs
 of upper case, lower case, digits and signs, and serial correlation.  A
 candidate that passes for random is still only reported when ordinary text
 would hardly look like that: the test for this controls the false discoveries
@@ -67,9 +67,9 @@ def _found(text: Column, pattern: str, kind: str, values: bool = False) -> Colum
 
 def _share_of_kinds(size: Column) -> tuple[Column, Column]:
     """For a uniform string over the alphabet, the sums of squared and of cubed shares of its kinds of characters."""
-    shares = {16: (10, 6), 32: (26, 6), 64: (26, 26, 10, 2)}
+    shares = {16: (10, 6), 32: (26, 6), 36: (26, 10), 64: (26, 26, 10, 2)}
     sums = [{k: sum((x / k) ** power for x in kinds) for k, kinds in shares.items()} for power in (2, 3)]
-    return tuple(F.when(size == 16, s[16]).when(size == 32, s[32]).otherwise(s[64]) for s in sums)
+    return tuple(F.when(size == 16, s[16]).when(size == 32, s[32]).when(size == 36, s[36]).otherwise(s[64]) for s in sums)
 
 
 def _squared_counts(token: Column) -> Column:
@@ -82,7 +82,12 @@ def _squared_counts(token: Column) -> Column:
 def _evidence(token: Column) -> Column:
     """How unlike ordinary text a random-looking string is (-ln of a p-value), or null where it isn't random."""
     n = F.length(token)
-    size = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
+    size = (
+        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
+        .when(token.rlike("^[A-Z2-7]+$"), 32)
+        .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
+        .otherwise(64)
+    )
     characters = F.split(token, "")
     squares = _squared_counts(token)
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(token, "[A-Z]+", "A"), "[a-z]+", "a"), "[0-9]+", "0")
@@ -91,6 +96,7 @@ def _evidence(token: Column) -> Column:
         characters,
         lambda c: F.when(size == 16, F.instr(F.lit("0123456789abcdef"), F.lower(c)))
         .when(size == 32, F.instr(F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), c))
+        .when(size == 36, F.instr(F.lit("0123456789abcdefghijklmnopqrstuvwxyz"), F.lower(c)))
         .otherwise(F.least(F.instr(F.lit(ALPHABET), c), F.lit(64)))
         - (size + 1) / 2,
     )

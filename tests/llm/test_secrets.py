@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
 
 from marketbars.llm.secrets import find_secrets, masked
 
@@ -50,5 +51,17 @@ def test_random_strings_are_found_and_masked_and_words_are_not(spark):
     assert all(row["clean"] == "it says <secret> here" for row in rows if row["secrets"])
 
 
+def test_random_keys_with_letters_of_one_case_are_found(spark):
+    rng = random.Random(3)
+    lower = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=k)) for k in (32, 40, 64) for _ in range(20)]
+    keys = lower + [key.upper() for key in lower]
+    names = ["thelongnameofavariable2024forthistest", "annualreport2023finalversion2", "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT1829"]
+    texts = [f"it says {key} here" for key in keys] + [f"see {name} there" for name in names * 8]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    caught = [row["doc_id"] for row in found.collect() if row["secrets"]]
+    assert all(i < len(keys) for i in caught)
+    assert len(caught) >= 0.9 * len(keys)
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
