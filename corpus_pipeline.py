@@ -35,22 +35,37 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(kept, own == kept["doc_id"], "left_semi")
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``own``, an id for each text under each id, and the whole row as ``document``.
+
+    It is the row's id, but for further texts under one id and for rows
+    without an id, which get a hash.
+    """
+    digest = F.xxhash64(docs["text"])
+    prints = docs.groupBy(docs["doc_id"].alias("shared")).agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    shared = stored(prints.where("shared is not null and low < high").select("shared", "low"), "shared-ids")
+    further = F.shiftrightunsigned(F.xxhash64(docs["doc_id"], docs["text"], F.lit("further text")), 1)
+    own = F.when(shared["low"] != digest, further).otherwise(F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], F.lit("no id"))))
+    document = F.struct(*(docs[name] for name in docs.columns))
+    return docs.join(shared, docs["doc_id"] == shared["shared"], "left").select(own.alias("own"), document.alias("document"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies (5-word shingles, 0.8 or more).
 
     Documents without words are copies of nothing and stay.  Rows that repeat
-    an id are one document and stay once.  A document without an id takes part
-    under a hash of its text.
+    an id and its text are one document and stay once; different texts under
+    one id are different documents.
     """
-    own = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"], F.lit("no id")))
-    groups = similar_documents(docs.select(own.alias("doc_id"), "text"), words=5, percent=80)
+    rows = _told_apart(docs)
+    groups = similar_documents(rows.select(F.col("own").alias("doc_id"), "document.text"), words=5, percent=80)
     first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
     first = stored(first, "first-of-group")
-    single, repeated = (first.where(rows).select("doc_id") for rows in ("rows = 1", "rows > 1"))
+    single, repeated = (first.where(count).select("doc_id") for count in ("rows = 1", "rows > 1"))
     # Only rows that repeat an id need to meet.
-    again = docs.join(repeated, own == repeated["doc_id"], "left_semi").select(own.alias("own"), F.struct("*").alias("document"))
+    again = rows.join(repeated, rows["own"] == repeated["doc_id"], "left_semi")
     once = again.groupBy("own").agg(F.first("document").alias("document")).select("document.*")
-    return docs.join(single, own == single["doc_id"], "left_semi").unionAll(once)
+    return rows.join(single, rows["own"] == single["doc_id"], "left_semi").select("document.*").unionAll(once)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
