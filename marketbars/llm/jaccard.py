@@ -18,7 +18,9 @@ that can be close at all, and uses pivots inside them:
    Hamming distance never exceeds the number of differing shingles, discards
    most other pairs before any set is read.
 
-No step drops a linked pair, so the components are exact.
+The components are exact.  The links are not all found: two sets that are
+already in one component are never compared, so the join can't say how many
+links a document has.
 """
 
 from __future__ import annotations
