@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.llm import extraction, jaccard, mixing, packing, quality, secrets, token_counts, topk
+from marketbars.llm import extraction, importance, jaccard, line_dedup, mixing, packing, quality, secrets, token_counts, topk
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +71,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extracted_pages(_read(spark, folder, "pages"))
+
+
+def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share: counts and a digest of what is left."""
+    kept = line_dedup.without_shared_lines(_read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth that is drawn by it."""
+    return importance.resampled_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
