@@ -35,9 +35,11 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.components import connected_components
 from marketbars.llm.storage import stored
-from marketbars.llm.words import scrambled, shingle_set
+from marketbars.llm.words import scrambled, shingle_set, slices
 
 _NARROW, _WIDE = 512, 4096
+#: How often a set with too many empty parts is cut.
+_CUTS = 4
 #: Size of the bit map that tells which texts to read again: 4 MB.
 _FILTER_BITS = 2**25
 
@@ -58,7 +60,7 @@ def _levels(percent: int) -> list[tuple[int, int, int]]:
         following = _reach(start, percent) + 1
         both = following - 1 + _reach(following - 1, percent)
         differing = both * (100 - percent) // (100 + percent)
-        levels.append((start, differing, differing + 2 + differing // 32 if differing else 0))
+        levels.append((start, differing, differing + 2 + differing // 10 if differing else 0))
         start = following
     return levels
 
@@ -68,24 +70,38 @@ def _edges(parts: int) -> np.ndarray:
     return np.array([place * 2**64 // parts for place in range(1, parts)], np.uint64)
 
 
+def _part_hashes(shingles: np.ndarray, level: int, differing: int, parts: int, percent: int) -> np.ndarray:
+    """Hashes of parts of the set, of which two linked sets that differ in up to ``differing`` shingles share one.
+
+    At least ``parts - differing`` parts are equal in both sets.  If one of the
+    sets has fewer empty parts, an equal part is not empty.  Otherwise both are
+    cut again in another way, and at last both give the first shingles of
+    their order, more than can be missing in the other set.  So no hash ever
+    stands for an empty part, which unrelated sets would share.
+    """
+    found = []
+    for attempt in range(_CUTS):
+        cut = np.sort(scrambled(shingles + np.uint64(attempt))) if attempt else shingles
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(cut), dtype=np.uint64)])
+        ends = np.concatenate([[0], np.searchsorted(cut, _edges(parts)), [len(cut)]])
+        filled = ends[1:] > ends[:-1]
+        place = np.arange(parts, dtype=np.uint64) + np.uint64(level << 40 | attempt << 56)
+        found.append(scrambled(sums[ends[1:]] - sums[ends[:-1]] + scrambled(place))[filled])
+        if parts - filled.sum() < parts - differing:
+            return np.concatenate(found)
+    missing = len(shingles) * (100 - percent) // 100
+    return np.concatenate([*found, scrambled(shingles[: missing + 1] + np.uint64(_CUTS))])
+
+
 def _signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A hash for each part of the set, at its own level and the one below."""
+    """Hashes of the set's parts at its own level and the one below."""
     levels = _levels(percent)
     own = int(np.searchsorted([level[0] for level in levels], len(shingles), "right")) - 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(shingles), dtype=np.uint64)])
-    found = []
+    found = [np.zeros(0, np.uint64)]
     for level in (own, own - 1):
-        differing, parts = levels[level][1:] if level >= 0 else (0, 0)
-        if not parts:
-            continue
-        ends = np.concatenate([[0], np.searchsorted(shingles, _edges(parts)), [len(shingles)]])
-        filled = ends[1:] > ends[:-1]
-        content = sums[ends[1:]] - sums[ends[:-1]]
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(level << 40)
-        hashes = scrambled(content + scrambled(place))
-        # With few empty parts, an equal part that is not empty is certain.
-        found.append(hashes[filled] if parts - filled.sum() < parts - differing else hashes)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        if level >= 0 and levels[level][2]:
+            found.append(_part_hashes(shingles, level, *levels[level][1:], percent))
+    return np.concatenate(found)
 
 
 def _parities(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,18 +122,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts, so that what is computed for one part fits in memory."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _fingerprints(texts: DataFrame, words: int) -> DataFrame:
     """Size, digest and parity sketches of each document's shingle set."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
             digests = [_digests(own) for own in sets]
             sketches = [_parities(own) for own in sets]
@@ -141,7 +150,7 @@ def _parts(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in _slices(batches):
+        for batch in slices(batches):
             found = {}
             for text in batch.column(1):
                 own = shingle_set(text.as_py(), words)
@@ -171,7 +180,7 @@ def _sets_of(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     bits = {row["bucket"]: bytes(row["bits"]) for row in rows}
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in slices(batches):
             ids, sets = [], []
             for doc_id, text, bucket, bit in zip(*batch.columns):
                 map_ = bits.get(bucket.as_py())
