@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import columns as fc
 from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
-from marketbars.operators import analytics, cleaning, indicators, loading, monitoring, quality
+from marketbars.operators import adjustment, analytics, cleaning, indicators, knowledge, loading, monitoring, quality, renames
 from marketbars.operators.ordering import with_position
 from marketbars.operators.quality import ValidationError
 from marketbars.plans import runs
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA
-from marketbars.session import work_folder
+from marketbars.session import shared_root, work_folder
 from marketbars.sinks.files import (
     StoreTarget,
     append_rows,
@@ -35,8 +35,17 @@ from marketbars.sinks.files import (
     write_stage,
 )
 from marketbars.sources import feed as feed_sources
-from marketbars.sources.tables import read_deliveries, read_feed, read_stored, read_watchlist, table_path
-from marketbars.streaming import monitors, refresh
+from marketbars.sinks.versioned import VersionedBars
+from marketbars.sources.tables import (
+    read_board_feed,
+    read_calendar,
+    read_deliveries,
+    read_feed,
+    read_stored,
+    read_watchlist,
+    table_path,
+)
+from marketbars.streaming import corrections, monitors, refresh
 
 # ---------------------------------------------------------------------------
 # Cleaning and enrichment of the whole landed feed
@@ -440,6 +449,63 @@ def stage_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return read_stage(spark, folder, RAW_BAR_SCHEMA)
 
 
+# ---------------------------------------------------------------------------
+# Histories across adjustments, renames and corrections
+# ---------------------------------------------------------------------------
+
+
+def adjusted_history(spark: SparkSession, root: str) -> DataFrame:
+    """One back-adjusted close series per symbol, joined from fetches on different dividend and split scales."""
+    return adjustment.adjusted_history(read_feed(spark, root), read_deliveries(spark, root))
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, the growth from trading on BUY and SELL against holding, on adjusted prices."""
+    return adjustment.signal_backtest(adjusted_history(spark, root), enriched_feed(spark, root))
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars per symbol on one price scale."""
+    return adjustment.period_bars(adjustment.adjusted_days(read_feed(spark, root), read_deliveries(spark, root)))
+
+
+def _quoted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of both feeds, stored once for the joins that follow."""
+    shared_root(spark)
+    return renames.quoted_bars(read_feed(spark, root), read_board_feed(spark, root)).checkpoint()
+
+
+def symbol_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers that stopped landing while a new one had started with the same bars."""
+    return renames.symbol_renames(_quoted_bars(spark, root))
+
+
+def renamed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's bars under its current symbol, with indicators that run on through every rename."""
+    bars = _quoted_bars(spark, root)
+    return renames.renamed_history(bars, renames.symbol_renames(bars))
+
+
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What the feed said about each bar, and from when until when."""
+    return knowledge.bar_versions(read_feed(spark, root))
+
+
+def backfill_plan(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Watched symbols that lack bars on trading days, and the shortest fetch period that fills them."""
+    return knowledge.backfill_plan(read_watchlist(spark, root), read_stored(spark, root), read_calendar(spark, root), as_of)
+
+
+def correcting_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The store kept correct from the landed feed read as a stream: inserts, corrections and restated indicators."""
+    store = VersionedBars(spark, work_folder(spark, "corrected-store"))
+    corrections.start_store(store, read_stored(spark, root))
+    corrections.run_corrections(
+        spark, table_path(root, "bar_feed"), lambda: read_deliveries(spark, root), store, work_folder(spark, "corrections-checkpoint")
+    )
+    return corrections.stored_bars(store)
+
+
 # ---------------------------------------------------------------------------
 # Runs
 # ---------------------------------------------------------------------------

@@ -63,6 +63,28 @@ WATCHLIST_SCHEMA = T.StructType(
     ]
 )
 
+CALENDAR_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("is_open", T.BooleanType()),
+        T.StructField("closed_for", T.StringType()),
+    ]
+)
+
+BOARD_FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("board_seq", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("Date", T.StringType()),
+        T.StructField("Open", T.DoubleType()),
+        T.StructField("High", T.DoubleType()),
+        T.StructField("Low", T.DoubleType()),
+        T.StructField("Close", T.DoubleType()),
+        T.StructField("Volume", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
 # Raw bar shape produced by the extract step: landed values plus the symbol.
 RAW_BAR_SCHEMA = T.StructType(
     [

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.schemas import (
+    BOARD_FEED_SCHEMA,
+    CALENDAR_SCHEMA,
     DELIVERY_SCHEMA,
     FEED_SCHEMA,
     STORED_SCHEMA,
@@ -21,6 +23,8 @@ _SCHEMAS = {
     "deliveries": DELIVERY_SCHEMA,
     "watchlist": WATCHLIST_SCHEMA,
     "stock_daily": STORED_SCHEMA,
+    "trading_calendar": CALENDAR_SCHEMA,
+    "board_feed": BOARD_FEED_SCHEMA,
 }
 
 
@@ -52,3 +56,13 @@ def read_watchlist(spark: SparkSession, root: str) -> DataFrame:
 def read_stored(spark: SparkSession, root: str) -> DataFrame:
     """The stored bars (the load target) as shipped with the other tables."""
     return read_table(spark, root, "stock_daily")
+
+
+def read_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """One row per calendar day: whether the exchange traded."""
+    return read_table(spark, root, "trading_calendar")
+
+
+def read_board_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar landed from the second board's daily files."""
+    return read_table(spark, root, "board_feed")
