@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions import columns as fc
 from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
-from marketbars.operators import adjustment, analytics, cleaning, indicators, knowledge, loading, monitoring, quality, renames
+from marketbars.operators import adjustment, analytics, cleaning, indicators, knowledge, landings, loading, monitoring, quality, renames
 from marketbars.operators.ordering import with_position
 from marketbars.operators.quality import ValidationError
 from marketbars.plans import runs
@@ -45,7 +45,7 @@ from marketbars.sources.tables import (
     read_watchlist,
     table_path,
 )
-from marketbars.streaming import corrections, monitors, refresh
+from marketbars.streaming import corrections, live, monitors, refresh
 
 # ---------------------------------------------------------------------------
 # Cleaning and enrichment of the whole landed feed
@@ -211,8 +211,13 @@ def extract_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Row count and exact distinct-symbol count of the extracted bars."""
-    return quality.extract_summary(extract_bars(spark, root))
+    """Row count and exact distinct-symbol count of the extracted bars; fails when there are none."""
+    raw = feed_sources.raw_bars(feed_sources.scan_watchlist(read_feed(spark, root), read_watchlist(spark, root)))
+    summary = quality.extract_summary(raw)
+    counts = summary.first()
+    if not counts["rows"]:
+        raise feed_sources.ExtractError("no watched ticker has landed bars")
+    return spark.createDataFrame([counts], summary.schema)
 
 
 def date_range(spark: SparkSession, root: str) -> DataFrame:
@@ -496,6 +501,29 @@ def backfill_plan(spark: SparkSession, root: str, as_of: dt.date | None = None)
     return knowledge.backfill_plan(read_watchlist(spark, root), read_stored(spark, root), read_calendar(spark, root), as_of)
 
 
+def price_outliers(spark: SparkSession, root: str, n: int = 10, factor: float = 5) -> DataFrame:
+    """Closes far from those around them, by the median of a window and its median deviation."""
+    return knowledge.price_outliers(dedup_keep_first(spark, root), n, factor)
+
+
+def stored_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars whose missing indicators a restatement could fill, with the values it would write."""
+    return loading.gap_fill(read_stored(spark, root), dedup_keep_first(spark, root))
+
+
+def landed_distinct(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """How many rows, symbols and bars landed in the days up to each landing day, from stored daily summaries."""
+    folder = work_folder(spark, "landing-summaries")
+    landings.add_summaries(read_feed(spark, root), folder)
+    return landings.landed_in_spans(landings.read_summaries(spark, folder), days)
+
+
+def live_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar's indicators from the moment they hold, kept up by a stream that remembers each symbol's bars."""
+    folder = work_folder(spark, "live-indicators")
+    return live.run_live_indicators(spark, table_path(root, "bar_feed"), folder, work_folder(spark, "live-checkpoint"))
+
+
 def correcting_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The store kept correct from the landed feed read as a stream: inserts, corrections and restated indicators."""
     store = VersionedBars(spark, work_folder(spark, "corrected-store"))

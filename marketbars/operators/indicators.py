@@ -99,7 +99,9 @@ def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Se
     the mean's 2-decimal rounding, and the double quotient elsewhere.
     """
     frame = _frame(group, n)
-    p = F.col(price)
+    # Prices too large for exact sums are no real ones; they are averaged as doubles, so that they stop no other symbol.
+    huge = F.col(price) >= F.lit(2.0**52)
+    p = F.when(huge, 0.0).otherwise(F.col(price))
     whole = F.floor(p)
     unit = F.lit(float(2**_FRACTION_BITS))
     scaled_fraction = (p - whole) * unit
@@ -112,17 +114,22 @@ def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Se
             f"{t}_whole": F.sum(whole.cast("bigint")).over(frame),
             f"{t}_frac": F.sum(fraction_units.cast("bigint")).over(frame),
             f"{t}_rest": F.sum(rest_units.cast("bigint")).over(frame),
+            f"{t}_huge": F.sum(F.when(huge, F.col(price))).over(frame),
         }
     )
     ws, fs, rs = F.col(f"{t}_whole"), F.col(f"{t}_frac"), F.col(f"{t}_rest")
     full = F.col(f"{t}_count") == F.lit(n)
     df = df.withColumn(
         f"{t}_approx",
-        F.when(full, (ws.cast("double") + (fs.cast("double") + rs.cast("double") / unit) / unit) / F.lit(float(n))),
+        F.when(
+            full,
+            (F.coalesce(f"{t}_huge", F.lit(0.0)) + ws.cast("double") + (fs.cast("double") + rs.cast("double") / unit) / unit)
+            / F.lit(float(n)),
+        ),
     )
     scaled = F.col(f"{t}_approx") * F.lit(100.0)
     near_half = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) <= F.lit(_NEAR_HALF) * (F.abs(scaled) + F.lit(1.0))
-    df = df.withColumn(f"{t}_near", F.coalesce(near_half, F.lit(False)))
+    df = df.withColumn(f"{t}_near", F.coalesce(near_half & F.col(f"{t}_huge").isNull(), F.lit(False)))
     scale = F.lit(2**_FRACTION_BITS).cast(_INT)
     carried = F.shiftright(rs, _FRACTION_BITS)
     usual = (ws.cast(_INT) * scale).cast(_INT) + (fs + carried).cast(_INT)
@@ -136,7 +143,7 @@ def with_exact_price_mean(df: DataFrame, out: str, price: str, n: int, group: Se
         }
     )
     df = _with_nearest_double(df, out, f"{t}_num", f"{t}_more", n, f"{t}_approx", f"{t}_near")
-    return df.drop(*(f"{t}_{name}" for name in ("count", "whole", "frac", "rest", "num", "more", "approx", "near")))
+    return df.drop(*(f"{t}_{name}" for name in ("count", "whole", "frac", "rest", "huge", "num", "more", "approx", "near")))
 
 
 def pct_change(group: Sequence[str] = ()) -> Column:
@@ -150,7 +157,8 @@ def volume_average(n: int, group: Sequence[str] = ()) -> Column:
     """``n``-bar mean volume rounded half-even to a whole number, kept as a double."""
     frame = _frame(group, n)
     full = F.count(F.lit(1)).over(frame) == F.lit(n)
-    mean = F.sum("volume").over(frame) / F.lit(float(n))
+    total = F.coalesce(F.try_sum("volume").over(frame).cast("double"), F.sum(F.col("volume").cast("double")).over(frame))
+    mean = total / F.lit(float(n))
     return round_half_even(F.when(full, mean), 0)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import differs
@@ -91,3 +92,34 @@ def backfill_plan(watchlist: DataFrame, stored: DataFrame, calendar: DataFrame,
         reaches = F.add_months(F.lit(as_of), -months) <= F.col("first_missing")
         period = F.when(reaches, name).otherwise(period)
     return named.select("symbol", "missing_days", "gaps", "first_missing", "last_missing", period.alias("period"))
+
+
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _middle(ordered: Column) -> Column:
+    """The median of a sorted array: the mean of its two middle values, or of its middle value with itself."""
+    size = F.size(ordered)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def price_outliers(bars: DataFrame, n: int = 10, factor: float = 5) -> DataFrame:
+    """Bars whose close differs from the median around them by more than ``factor`` times the usual difference.
+
+    A bar's window is the bar itself with up to ``n`` bars of its symbol on
+    either side.  ``spread`` is the median distance of the window's closes from
+    their median; where it is 0, any difference counts.  ``bars`` has one
+    valid bar per symbol and date; bars without a date are left out.
+    """
+    around = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-n, n)
+    distances = lambda median: F.transform("_closes", lambda close: F.abs(close - median))
+    found = (
+        bars.where("trade_date IS NOT NULL")
+        .select(*KEY, "close_price", F.collect_list("close_price").over(around).alias("_closes"))
+        .withColumn("median_close", _bound(F.array_sort("_closes"), _middle))
+        .withColumn("spread", _bound(F.col("median_close"), lambda median: _bound(F.array_sort(distances(median)), _middle)))
+    )
+    far = F.abs(F.col("close_price") - F.col("median_close")) > factor * F.col("spread")
+    return found.where(far).select(*KEY, "close_price", "median_close", "spread")

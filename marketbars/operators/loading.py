@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.functions.columns import nan_to_null
 from marketbars.functions.params import DEFAULT_RUN_TS
 from marketbars.operators.indicators import ENRICHED_BARS_SQL, PROJECT_STORED_SQL, add_indicators, enrich, indicator_sql
 from marketbars.schemas import ENRICHED_COLUMNS, STORED_COLUMNS
@@ -85,6 +86,28 @@ def restate(stored: DataFrame, new: DataFrame) -> DataFrame:
     return add_indicators(history).select(*STORED_COLUMNS)
 
 
+def gap_fill(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored bars with missing indicators that a restatement could fill, with the values it would write.
+
+    The history is the dated stored bars with a close above zero plus the
+    dated bars of ``new`` not stored yet.  ``filled`` names the columns that are
+    missing in the store but not in the restatement; a missing signal alone
+    doesn't count.
+    """
+    missing = ["pct_change", "ma5", "ma20", "vol_ma5"]
+    values = ["symbol", "trade_date", "close_price", "volume"]
+    old = [nan_to_null(name).isNull().alias(f"_no_{name}") for name in missing]
+    none = [F.lit(False).alias(f"_no_{name}") for name in missing]
+    history = stored.select(*values, *old).unionByName(new_rows(new, stored).select(*values, *none))
+    usable = history.where(F.col("trade_date").isNotNull() & (nan_to_null("close_price") > 0))
+    restated = add_indicators(usable)
+    filled = F.filter(
+        F.array(*(F.when(F.col(f"_no_{name}") & F.col(name).isNotNull(), name) for name in missing)), lambda name: name.isNotNull()
+    )
+    found = restated.select("symbol", "trade_date", filled.alias("filled"), *missing, "signal")
+    return found.where(F.size("filled") > 0)
+
+
 def batch_failures(enriched: DataFrame, batch_col: str) -> DataFrame:
     """Per batch: the validation counts of its enriched rows, its date range, and whether it passes.
 

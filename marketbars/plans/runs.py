@@ -73,12 +73,13 @@ def insert_if_absent(
 ) -> LoadResult:
     """Back up the whole batch, then append only the rows whose key is not stored.
 
-    The backup is overwritten even when nothing is new.  The new-row count
-    is taken before writing, and the append is skipped when it is zero.
-    The batch is persisted so that backup, count and append share one
-    computation of it; a lost executor only recomputes its partitions.
+    The backup is written even when nothing is new, and the append is skipped
+    when nothing is.  The batch is compared with the store once: the new rows
+    are kept, counted and appended.  A lost executor only recomputes its
+    partitions.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    new = None
     try:
         backup, bounds = None, None
         if backup_folder:
@@ -89,13 +90,15 @@ def insert_if_absent(
             )
             bounds = observed.get
         keys = loading.keys_in_range(read_target_keys(spark, target), batch, bounds)
-        delta = loading.load_delta(batch, keys).first()
-        n_batch, n_new = int(delta["batch_rows"]), int(delta["new_rows"])
+        new = loading.new_rows(batch, keys).persist(StorageLevel.MEMORY_AND_DISK)
+        n_batch, n_new = batch.count(), new.count()
         log.info("%s/%s rows are new", n_new, n_batch)
         if n_new > 0:
-            append_rows(loading.new_rows(batch, keys), target)
+            append_rows(new, target)
         return LoadResult(n_batch, n_new, backup)
     finally:
+        if new is not None:
+            new.unpersist()
         batch.unpersist()
 
 
@@ -104,10 +107,11 @@ def backup_new_rows(batch: DataFrame, stored_keys: DataFrame, folder: str) -> st
 
     Returns the backup's path, or None when nothing is new (and nothing is written).
     """
-    rows = loading.new_rows(batch, stored_keys)
-    if rows.isEmpty():
-        return None
-    return write_backup(rows, folder)
+    rows = loading.new_rows(batch, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_backup(rows, folder) if rows.count() else None
+    finally:
+        rows.unpersist()
 
 
 def run_batch(feed: DataFrame, deliveries: DataFrame, run_id: int) -> DataFrame:

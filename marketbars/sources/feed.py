@@ -9,6 +9,7 @@ landed row once).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from marketbars.functions.columns import nan_to_null, symbol_from_ticker, trade_date_from_text
 from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS, LOOKBACK_MONTHS, TICKER_SUFFIX
 from marketbars.operators.indicators import enriched_bars_sql
+from marketbars.session import shared_root
+
+log = logging.getLogger(__name__)
 
 
 class ExtractError(Exception):
@@ -74,16 +78,11 @@ def raw_bars(feed: DataFrame, suffix: str = TICKER_SUFFIX, keep: tuple[str, ...]
 def extract_bars(feed: DataFrame, watchlist: DataFrame, list_name: str | None = None) -> DataFrame:
     """The extract step: raw bars of the active watchlist; fails when no watched ticker has rows.
 
-    One aggregate reports the extracted rows and distinct symbols and
-    doubles as the check for an empty extract.
+    The check ends at the first row that it finds.
     """
-    import logging
-
     raw = raw_bars(scan_watchlist(feed, watchlist, list_name))
-    summary = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("symbol").alias("symbols")).first()
-    if summary["rows"] == 0:
+    if raw.isEmpty():
         raise ExtractError("no watched ticker has landed bars")
-    logging.getLogger(__name__).info("extracted %s rows of %s symbols", summary["rows"], summary["symbols"])
     return raw
 
 
@@ -102,12 +101,16 @@ def feed_coverage(feed: DataFrame, watchlist: DataFrame, list_name: str | None =
 
 
 def require_coverage(coverage: DataFrame) -> DataFrame:
-    """Fail when no watched ticker is covered; otherwise report the missing ones and go on."""
-    import logging
+    """Name the tickers without bars in the log, then fail if no watched ticker is covered.
 
-    if coverage.where(F.col("state") == "ok").isEmpty():
+    The coverage is computed once and stored; what is returned reads it back.
+    """
+    shared_root(coverage.sparkSession)
+    coverage = coverage.checkpoint()
+    for row in coverage.where("state = 'missing'").select("ticker").toLocalIterator():
+        log.warning("no bars landed for %s", row["ticker"])
+    if coverage.where("state = 'ok'").isEmpty():
         raise ExtractError("no watched ticker has landed bars")
-    logging.getLogger(__name__).info("coverage checked; tickers without bars are marked 'missing'")
     return coverage
 
 

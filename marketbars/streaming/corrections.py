@@ -21,6 +21,7 @@ from marketbars.operators.indicators import add_indicators
 from marketbars.schemas import FEED_SCHEMA, KEY, STORED_COLUMNS
 from marketbars.sinks.files import stream_parquet
 from marketbars.sinks.versioned import BAR_SCHEMA, VersionedBars
+from marketbars.streaming.refresh import FILES_PER_BATCH
 
 _VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 _ORIGIN = ("requested_at", "delivery_id", "ingest_seq")
@@ -76,7 +77,7 @@ def run_corrections(
     deliveries: Callable[[], DataFrame],
     store: VersionedBars,
     checkpoint: str,
-    max_files_per_trigger: int = 200,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     before_publish: Callable[[], None] | None = None,
 ) -> None:
     """Apply all that has landed since the checkpoint, in batches of a bounded number of files.

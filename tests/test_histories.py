@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import defaultdict
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars import jobs
-from marketbars.operators import adjustment, knowledge, renames
+from marketbars.functions.columns import exchange_date
+from marketbars.operators import adjustment, knowledge, landings, renames
+from marketbars.sources.tables import read_feed
+from marketbars.streaming import live
 from tests import plain
 
 
@@ -228,3 +233,96 @@ def test_backfill_of_unstored_and_complete_symbols(spark):
     stored = spark.createDataFrame([("OLD", day(n)) for n in (2, 3, 4, 5, 6, 7, 10)] + [("old", None)], "symbol string, trade_date date")
     found = knowledge.backfill_plan(watched, stored, calendar)
     assert [tuple(row) for row in found.collect()] == [("NEW", 6, 1, day(3), day(10), "1mo")]
+
+
+@pytest.mark.parametrize("n, factor", [(10, 5), (2, 0)])
+def test_price_outliers(spark, root, n, factor):
+    series = defaultdict(list)
+    for row in plain.enriched(plain.table(root, "bar_feed")):
+        if row["trade_date"]:
+            series[row["symbol"]].append((row["trade_date"], row["close_price"]))
+    expected = {}
+    for symbol, rows in series.items():
+        for i, (date, close) in enumerate(rows):
+            window = [price for _, price in rows[max(0, i - n) : i + n + 1]]
+            middle = median(window)
+            spread = median([abs(price - middle) for price in window])
+            if abs(close - middle) > factor * spread:
+                expected[symbol, date] = {"close_price": close, "median_close": middle, "spread": spread}
+    assert_same(collected(jobs.price_outliers(spark, root, n, factor), "symbol", "trade_date"), expected)
+
+
+def test_stored_gap_fill(spark, root):
+    columns = ["pct_change", "ma5", "ma20", "vol_ma5"]
+    key = lambda row: (row["symbol"], row["trade_date"])
+    stored = {key(row): row for row in plain.table(root, "stock_daily")}
+    history = [row for row in stored.values() if row["trade_date"] and row["close_price"] > 0]
+    history += [row for row in plain.enriched(plain.table(root, "bar_feed")) if row["trade_date"] and key(row) not in stored]
+    expected = {}
+    for row in plain.with_indicators(history):
+        old = stored.get(key(row))
+        filled = [name for name in columns if old and plain.price(old[name]) is None and row[name] is not None]
+        if filled:
+            expected[key(row)] = {"filled": filled, **{name: row[name] for name in [*columns, "signal"]}}
+    assert_same(collected(jobs.stored_gap_fill(spark, root), "symbol", "trade_date"), expected)
+
+
+@pytest.mark.parametrize("days", [30, 1])
+def test_landed_distinct(spark, root, days):
+    landed = defaultdict(list)
+    for row in map(plain.bar, plain.table(root, "bar_feed")):
+        day = (row["landed_at"].replace(tzinfo=None) + dt.timedelta(hours=7)).date()
+        landed[day].append((row["symbol"], row["trade_date"]))
+    found = collected(jobs.landed_distinct(spark, root, days), "landing_day")
+    assert {day for (day,) in found} == set(landed)
+    for (day,), row in found.items():
+        span = [bar for back in range(days) for bar in landed.get(day - dt.timedelta(back), [])]
+        assert row["rows"] == len(span)
+        assert row["approx_symbols"] == pytest.approx(len({symbol for symbol, _ in span}), rel=0.02)
+        assert row["approx_bars"] == pytest.approx(len({bar for bar in span if bar[1]}), rel=0.02)
+
+
+def test_a_new_landing_day_reads_only_its_own_rows(spark, small, scratch):
+    feed = read_feed(spark, small)
+    half = feed.agg(F.expr("percentile_approx(landed_at, 0.5)")).first()[0].date()
+    landings.add_summaries(feed.where(exchange_date("landed_at") <= F.lit(half)), f"{scratch}/days")
+    # Rows of stored days that are not the feed's any more would change the counts if they were read again.
+    altered = feed.unionAll(feed.where(exchange_date("landed_at") <= F.lit(half)))
+    landings.add_summaries(altered, f"{scratch}/days")
+    landings.add_summaries(altered, f"{scratch}/days")
+    counts = lambda summaries: sorted(map(tuple, summaries.select("landing_day", "rows").collect()))
+    assert counts(landings.read_summaries(spark, f"{scratch}/days")) == counts(landings.landing_summaries(feed))
+
+
+def expected_moments(root):
+    """Every bar's values from the moment they hold, by enriching all that had landed at every moment."""
+    feeds = defaultdict(list)
+    for row in plain.table(root, "bar_feed"):
+        feeds[plain.symbol(row["ticker"])].append(row)
+    names = ["close_price", "volume", "pct_change", "ma5", "ma20", "vol_ma5", "signal"]
+    found = {}
+    for symbol, feed in feeds.items():
+        said = {}
+        for moment in sorted({row["landed_at"] for row in feed}):
+            for row in plain.enriched([row for row in feed if row["landed_at"] <= moment]):
+                values = {name: row[name] for name in names}
+                if row["trade_date"] and said.get(row["trade_date"]) != values:
+                    said[row["trade_date"]] = found[symbol, row["trade_date"], moment.replace(tzinfo=None)] = values
+    return found
+
+
+def test_live_indicators(spark, small, scratch):
+    feed = read_feed(spark, small)
+    few = [row[0] for row in feed.groupBy("ticker").count().orderBy("count", "ticker").limit(12).collect()]
+    part = feed.where(feed["ticker"].isin(few))
+    moments = [row[0] for row in part.select("landed_at").distinct().orderBy("landed_at").collect()]
+    cuts = [None, moments[len(moments) // 3], moments[len(moments) // 2], None]
+    part.coalesce(1).write.parquet(f"{scratch}/whole/bar_feed.parquet")
+    expected = expected_moments(f"{scratch}/whole")
+    for low, high in zip(cuts, cuts[1:]):
+        landed = part.where(F.lit(low is None) | (F.col("landed_at") > F.lit(low))).where(F.lit(high is None) | (F.col("landed_at") <= F.lit(high)))
+        landed.coalesce(2).write.mode("append").parquet(f"{scratch}/landing")
+        found = live.run_live_indicators(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/progress")
+    assert_same(collected(found, "symbol", "trade_date", "known_at"), expected)
+    whole = collected(jobs.live_indicators(spark, f"{scratch}/whole"), "symbol", "trade_date", "known_at")
+    assert_same(whole, expected)
