@@ -19,14 +19,16 @@ from marketbars.llm.storage import stored
 SPACE = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\f\r"
 WINDOW = 5
-#: How often a rule that votes is right about good and about bad documents: at the start, at least, at most.  The rules
-#: hardly ever vote against a good document; which defects are common is left to the estimate.
-ON_GOOD, ON_BAD = (0.998, 0.995, 0.9995), (0.3, 0.05, 0.9)
-MOST_GOOD = 0.9
+#: How often a rule that votes is taken to be right about good and about bad documents before any are seen, and the
+#: number of votes that this belief counts for.
+ON_GOOD, ON_BAD, BELIEF = 0.998, 0.3, 20
 
 #: For each rule the property it reads and the bounds of its votes: good from / to, bad below / above (None: no such vote).
+#: Most defects are seen by two or three rules: only from their agreement can the estimate tell a defect from a whim.
 RULES: dict[str, tuple[str, float | None, float | None, float | None, float | None]] = {
     "few_symbols": ("symbols_per_word", None, 0.03, None, 0.15),
+    "few_other_signs": ("other_share", None, 0.07, None, 0.1),
+    "plain_words": ("plain_share", 0.8, None, 0.6, None),
     "mostly_lower_case": ("upper_share", None, 0.12, None, 0.45),
     "calm_punctuation": ("exclamations_per_word", None, 0.05, None, 0.3),
     "few_repeated_passages": ("repeated_share", None, 0.05, None, 0.2),
@@ -83,6 +85,8 @@ def text_properties(documents: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("n_upper"),
         F.regexp_count("text", F.lit("!")).alias("n_exclamations"),
+        F.regexp_count("text", F.lit(r"[^\p{L}\p{N}\x20\x09-\x0D]")).alias("n_others"),
+        F.regexp_count("text", F.lit(r"(?<![^\x20\x09-\x0D])[\p{L}\p{N}]++[.,;:!?]?(?![^\x20\x09-\x0D])")).alias("n_plain_words"),
         F.regexp_count("text", F.lit(r"""[.!?…:;"'”»)][\x20\x09\x0B-\x0D]*(?:\n|\z)""")).alias("n_closed_lines"),
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         lines.alias("lines"),
@@ -98,6 +102,8 @@ def text_properties(documents: DataFrame) -> DataFrame:
         F.when(repeats, _repeated_words(F.col("windows"))).otherwise(0).cast("long").alias("n_repeat_words"),
         "n_upper",
         "n_exclamations",
+        "n_others",
+        "n_plain_words",
         "n_closed_lines",
         F.size("lines").alias("n_lines"),
         "n_distinct_words",
@@ -110,6 +116,8 @@ def _votes() -> dict[str, Column]:
     properties = {
         "symbols_per_word": F.col("n_symbols") / words,
         "upper_share": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
+        "other_share": F.col("n_others") / F.greatest("word_chars", F.lit(1)),
+        "plain_share": F.col("n_plain_words") / words,
         "exclamations_per_word": F.col("n_exclamations") / words,
         "repeated_share": F.col("n_repeat_words") / words,
         "duplicate_line_share": F.col("n_dup_lines") / lines,
@@ -142,11 +150,10 @@ def rule_accuracies(votes: DataFrame, rounds: int = 20) -> tuple[float, dict[str
 
     The documents are first counted by vote pattern, at most 3 to the power of
     the number of rules, so that a round reads a table of bounded size.  The
-    bounds of the accuracies keep a vote from counting for the other side, and
-    let one rule speak against a document whose defect no other rule sees.
+    start is worth a few votes, so that rules that hardly ever vote keep it.
     """
     patterns = stored(votes.groupBy(*RULES).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    share, accuracies = 0.8, dict.fromkeys(RULES, (ON_GOOD[0], ON_BAD[0]))
+    share, accuracies = 0.8, dict.fromkeys(RULES, (ON_GOOD, ON_BAD))
     for _ in range(rounds):
         good = F.col("n") * F.col("good")
         bad = F.col("n") - good
@@ -158,12 +165,12 @@ def rule_accuracies(votes: DataFrame, rounds: int = 20) -> tuple[float, dict[str
               for rule in RULES for vote in (1, -1) for name, side in (("good", good), ("bad", bad))),
         ).first()
         before = share
-        share = min(((sums["good"] or 0) + 1) / ((sums["n"] or 0) + 2), MOST_GOOD)
+        share = ((sums["good"] or 0) + 1) / ((sums["n"] or 0) + 2)
         for rule in RULES:
             estimates = []
-            for (start, least, most), right, side in ((ON_GOOD, 1, "good"), (ON_BAD, -1, "bad")):
+            for start, right, side in ((ON_GOOD, 1, "good"), (ON_BAD, -1, "bad")):
                 hits, misses = (sums[f"{rule}{vote}{side}"] or 0 for vote in (right, -right))
-                estimates.append(min(max((hits + start) / (hits + misses + 1), least), most))
+                estimates.append((hits + start * BELIEF) / (hits + misses + BELIEF))
             accuracies[rule] = tuple(estimates)
         if abs(share - before) < 1e-6:
             break

@@ -23,6 +23,8 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
+#: Matches of one text that are placed one after the other.
+_BLOCK = 300
 
 #: Order of characters for serial correlation: base64's alphabet, which base32 and hexadecimal digits keep in order.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
@@ -46,6 +48,7 @@ def _found(text: Column, pattern: str, kind: str, values: bool = False) -> Colum
     )
     item = "struct<start:int,rank:int,kind:string,end:int,value:string>"
     rank = F.lit(KINDS.index(kind))
+    none = F.array().cast(f"array<{item}>")
 
     def following(state: Column, part: Column) -> Column:
         start = state["place"] + F.length(part["before"])
@@ -55,14 +58,22 @@ def _found(text: Column, pattern: str, kind: str, values: bool = False) -> Colum
         )
         return F.struct(end.alias("place"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(f"array<{item}>")
-    spans = F.aggregate(
-        F.filter(parts, lambda part: part["match"].isNotNull()),
-        F.struct(F.lit(0).alias("place"), none.alias("spans")),
-        following,
-        lambda state: state["spans"],
-    )
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    def placed(block: Column, place: Column) -> Column:
+        return F.aggregate(block, F.struct(place.alias("place"), none.alias("spans")), following, lambda state: state["spans"])
+
+    def in_blocks(matches: Column) -> Column:
+        # An array that grows is copied at every step, so matches are placed in blocks, each from where the last one ends.
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / _BLOCK).cast("int")), lambda i: F.slice(matches, i * _BLOCK + 1, _BLOCK))
+        length = lambda block: F.aggregate(
+            block, F.lit(0), lambda total, part: total + F.length(part["before"]) + F.length(part["match"])
+        )
+        ends = lambda own: F.aggregate(
+            own, F.array(F.lit(0)), lambda places, block: F.concat(places, F.array(F.element_at(places, -1) + length(block)))
+        )
+        return _bound(blocks, lambda own: F.flatten(F.zip_with(own, F.slice(ends(own), 1, F.size(own)), placed)))
+
+    matches = F.filter(parts, lambda part: part["match"].isNotNull())
+    return F.when(text.rlike(pattern), _bound(matches, in_blocks)).otherwise(none)
 
 
 def _share_of_kinds(size: Column) -> tuple[Column, Column]:

@@ -9,6 +9,7 @@ import base64
 import random
 import re
 import string
+import time
 
 from marketbars.llm.secrets import find_secrets, masked
 
@@ -65,3 +66,12 @@ def test_random_keys_with_letters_of_one_case_are_found(spark):
 
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_very_many_matches_in_one_text(spark):
+    # Made-up assignments; every match must be found at its place in a time that grows with their number.
+    text = "".join(f"token={i:06} " for i in range(100_000))
+    started = time.monotonic()
+    found = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["secrets"]
+    assert time.monotonic() - started < 60
+    assert [(span["start"], span["end"]) for span in found] == [(13 * i, 13 * i + 12) for i in range(100_000)]
