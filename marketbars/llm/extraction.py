@@ -189,8 +189,9 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """Labels with the least cost: ``abs(score)`` for each one against its score's sign, an edge's weight where it is cut.
 
     Flow is pushed from the nodes that want True to those that want False along
-    shortest paths with room left.  What the nodes with excess still reach in
-    the end is True.
+    shortest paths with room left.  Where a node with excess reaches no such
+    node any more, all that it does reach is True: no later flow can pass
+    there, so these nodes are never searched again.
     """
     excess = list(scores)
     around: list[dict[int, float]] = [{} for _ in scores]
@@ -198,22 +199,26 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
         around[a][b] = around[a].get(b, 0.0) + weight
         around[b][a] = around[b].get(a, 0.0) + weight
 
-    def reached(start: list[int], to_sink: bool) -> tuple[dict[int, int], int]:
-        before, queue = dict.fromkeys(start, -1), deque(start)
+    labels = [False] * len(scores)
+
+    def reached(source: int) -> tuple[dict[int, int], int]:
+        before, queue = {source: -1}, deque([source])
         while queue:
             node = queue.popleft()
             for other, room in around[node].items():
-                if room > 1e-9 and other not in before:
+                if room > 1e-9 and other not in before and not labels[other]:
                     before[other] = node
-                    if to_sink and excess[other] < -1e-9:
+                    if excess[other] < -1e-9:
                         return before, other
                     queue.append(other)
         return before, -1
 
     for source in range(len(scores)):
-        while excess[source] > 1e-9:
-            before, end = reached([source], True)
+        while excess[source] > 1e-9 and not labels[source]:
+            before, end = reached(source)
             if end < 0:
+                for node in before:
+                    labels[node] = True
                 break
             path, node = [], end
             while before[node] >= 0:
@@ -225,8 +230,7 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
                 around[b][a] += flow
             excess[source] -= flow
             excess[end] += flow
-    content, _ = reached([node for node, left in enumerate(excess) if left > 1e-9], False)
-    return [node in content for node in range(len(scores))]
+    return labels
 
 
 def main_text(html: str | None) -> str:

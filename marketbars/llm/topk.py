@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +80,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     """For each query the ``k`` vectors with the highest inner product: ``query_id``, ``rank``, ``id``, ``score``.
 
     Both tables have ``id`` and ``v`` (see ``whole_vectors``).  A query isn't
-    compared with the row that has its own id.  Ties go to the smaller id;
+    compared with the row that has its own id.  Rows of ``queries`` that repeat
+    an id are one query; in ``vectors`` every row counts.  Ties go to the smaller id;
     vectors of different lengths are compared as if filled up with zeros; with
     fewer than ``k`` vectors all are returned.  An empty table gives an empty result.
     """
@@ -93,8 +95,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     # Blocks of falling length, cut at quantiles: the first holds the longest vectors.
     count = max(1, -(-size[0] // BLOCK))
     cuts = vectors.stat.approxQuantile("length", [1 - i / count for i in range(1, count)], 1 / (4 * count)) if count > 1 else []
-    block = sum((F.when(F.col("length") < cut, 1).otherwise(0) for cut in sorted(set(cuts))), F.lit(0))
-    ranged = stored(vectors.withColumn("range", block), "vector-ranges")
+    cuts = sorted(set(cuts)) or [0.0]
+    # The number of cuts up to a length, found by binary search.
+    up_to = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="length", outputCol="_cuts")
+
+    def with_range(rows: DataFrame) -> DataFrame:
+        """The range that a vector of this ``length`` belongs to; longer ones are in the same range or before it."""
+        return up_to.transform(rows).withColumn("range", (len(cuts) - F.col("_cuts")).cast("int")).drop("_cuts")
+
+    ranged = stored(with_range(vectors), "vector-ranges")
     # Many vectors can have one length: each range is dealt out over as many blocks as it needs.
     sizes = ranged.groupBy("range").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     before = F.sum("parts").over(Window.orderBy("range")) - F.col("parts")
@@ -102,9 +111,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     count = sizes.agg(F.sum("parts")).first()[0] or 1
     number = F.col("before") + F.pmod(F.xxhash64("id"), "parts")
     blocks = stored(ranged.join(sizes, "range").select("id", "v", "length", number.alias("block")), "vector-blocks")
-    query_count = queries.count()
-    groups = max(1, -(-query_count // QUERIES))
-    asked = queries.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("queries"))
+    queries = stored(queries.select("id", "v", length.alias("own_length")).dropDuplicates(["id"]), "queries")
+    groups = max(1, -(-queries.count() // QUERIES))
+    dealt = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
 
     def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if own.empty or others.empty:
@@ -140,23 +149,34 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         parts = [pd.DataFrame({"query_id": own_ids[query], "id": i, "score": s}) for query, (i, s) in found.items()]
         return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
-    def searched(questions: DataFrame, chosen: DataFrame, low: int, high: int) -> DataFrame:
-        """Every block of queries against every block of vectors from ``low`` to ``high``."""
-        spread = questions.withColumn("block", F.explode(F.sequence(F.lit(low), F.lit(high)).cast("array<long>")))
-        # Each block of vectors goes to every block of queries; both are counted, never single pairs.
-        copies = chosen.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    def searched(questions: DataFrame) -> DataFrame:
+        """Every query against the blocks of vectors from its ``low`` to its ``high``."""
+        spread = questions.withColumn("block", F.explode(F.sequence("low", "high")))
+        # A block of vectors goes once to every group of queries that needs it; both are counted, never single pairs.
+        needed = spread.select(F.col("queries").alias("asking"), F.col("block").alias("wanted")).distinct()
+        copies = blocks.join(needed, F.col("block") == F.col("wanted")).select("*", F.col("asking").alias("queries"))
         return (
             spread.groupBy("queries", "block")
             .cogroup(copies.groupBy("queries", "block"))
             .applyInPandas(search, "query_id long, id long, score long")
         )
 
-    first = stored(searched(asked.withColumn("least", F.lit(float("-inf"))), blocks.where("block = 0"), 0, 0), "top-first")
+    none = F.lit(float("-inf"))
+    bounds = lambda low, high: {"low": F.lit(low).cast("long"), "high": F.lit(high).cast("long")}
+    first = stored(searched(queries.withColumns({"queries": dealt, "least": none, **bounds(0, 0)})), "top-first")
     if count > 1:
-        least = first.groupBy("query_id").agg(
-            F.when(F.count("*") >= k, F.min("score").cast("double")).otherwise(float("-inf")).alias("least")
+        least = first.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.count("*") >= k, F.min("score").cast("double")).otherwise(none).alias("least")
         )
-        bounded = asked.join(least.withColumnRenamed("query_id", "id"), "id", "left").fillna(float("-inf"), ["least"])
-        first = first.unionAll(searched(bounded, blocks.where("block > 0"), 1, count - 1))
+        # Vectors shorter than this can't reach a query's score; their ranges are left out before anything is copied.
+        shortest = F.when(F.col("least") > 0, (F.col("least") - 1) / F.col("own_length") * (1 - 1e-9)).otherwise(0.0)
+        bounded = queries.join(least, "id", "left").fillna(float("-inf"), ["least"]).withColumn("length", shortest)
+        ranges = vectors.sparkSession.range(len(cuts) + 1).select(F.col("id").cast("int").alias("range"))
+        ends = F.max(F.col("before") + F.col("parts") - 1).over(Window.orderBy("range"))  # a range may be empty
+        last = ranges.join(sizes, "range", "left").select("range", ends.cast("long").alias("high"))
+        reach = with_range(bounded).join(last, "range").where("high > 0").withColumn("low", F.lit(1).cast("long"))
+        # Queries that need about as many blocks share a group, so that a group is sent little that only one of them needs.
+        reach = reach.withColumn("queries", F.floor(F.log2("high")).cast("int") * groups + dealt)
+        first = first.unionAll(searched(reach))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return first.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import random
 from itertools import product
 
@@ -74,3 +75,11 @@ def test_odd_pages(spark):
     assert result[6][2].count("\n\n") == 4999
     assert all(row[3] == len(row[2]) for row in result)
     assert extracted_pages(frame.limit(0)).collect() == []
+
+
+def test_long_page_of_mixed_blocks():
+    kinds = ["<p>A sentence of some length that belongs to the article and ends here.</p>", "<p><a href='/x'>link</a></p>"]
+    for blocks in ([kinds[0]] * 40_000 + [kinds[1]], [kinds[1]] + [kinds[0]] * 40_000, (kinds[:1] * 30 + kinds[1:] * 10) * 1000):
+        started = time.monotonic()
+        assert main_text("".join(blocks)).count("A sentence") == blocks.count(kinds[0])
+        assert time.monotonic() - started < 20

@@ -44,3 +44,12 @@ def test_few_and_no_vectors(spark):
     assert [tuple(row) for row in topk.top_inner_products(vectors, vectors.where("id = 0")).collect()] == [(0, 1, 1, 262144)]
     empty = topk.whole_vectors(frame.limit(0))
     assert topk.top_inner_products(empty, empty).collect() == []
+
+
+def test_repeated_queries_and_very_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 1)
+    rows = [(i, [float(i), 1.0]) for i in range(2600)]
+    vectors = topk.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    queries = vectors.where("id in (7, 2599)")
+    result = topk.top_inner_products(vectors, queries.unionAll(queries), k=3)
+    assert sorted(map(tuple, result.collect())) == expected(rows, [7, 2599], 3)
