@@ -80,6 +80,12 @@ def exchange_date(ts: Column | str, offset_hours: int = EXCHANGE_UTC_OFFSET_HOUR
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def exchange_hour(ts: Column | str, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> Column:
+    """Hour of the exchange-local day, 0 to 23, in which an instant falls."""
+    hours = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR)) + F.lit(offset_hours)
+    return F.pmod(hours, F.lit(24)).cast("int")
+
+
 def landing_batch_day(ts: Column | str, cut_hour_utc: int = 12) -> Column:
     """Landing batch of an instant: day D holds (D-1 cut, D cut], cut in UTC."""
     micros = F.unix_micros(_col(ts)) - F.lit(cut_hour_utc * _MICROS_PER_HOUR)

@@ -10,6 +10,7 @@ session's shared checkpoint folder and never touch the input tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from marketbars.functions.params import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from marketbars.operators import adjustment, analytics, cleaning, indicators, knowledge, landings, loading, monitoring, quality, renames
 from marketbars.operators.ordering import with_position
 from marketbars.operators.quality import ValidationError
-from marketbars.plans import runs
+from marketbars.plans import rollback, runs
 from marketbars.schemas import ENRICHED_SCHEMA, RAW_BAR_SCHEMA
 from marketbars.session import shared_root, work_folder
 from marketbars.sinks.files import (
@@ -469,6 +470,11 @@ def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     return adjustment.signal_backtest(adjusted_history(spark, root), enriched_feed(spark, root))
 
 
+def window_tuning(spark: SparkSession, root: str, windows: Sequence[int] = (5, 10, 20, 50, 100)) -> DataFrame:
+    """Per year and pair of averages, what their signals earned, and which pair the year before would have chosen."""
+    return adjustment.window_tuning(adjusted_history(spark, root), dedup_keep_first(spark, root), windows)
+
+
 def period_bars(spark: SparkSession, root: str) -> DataFrame:
     """Weekly and monthly bars per symbol on one price scale."""
     return adjustment.period_bars(adjustment.adjusted_days(read_feed(spark, root), read_deliveries(spark, root)))
@@ -612,6 +618,18 @@ def run_sequence_refresh(spark: SparkSession, root: str) -> DataFrame:
     return loading.stored_after(stored, result.inserted)
 
 
+def run_rollback(spark: SparkSession, root: str, run_ids: Sequence[int] | None = None) -> DataFrame:
+    """Runs taken back out of the replayed store, by default those made before the market closed, and what replaced their bars."""
+    feed, deliveries, stored = read_feed(spark, root), read_deliveries(spark, root), read_stored(spark, root)
+    store = rollback.run_store(spark, work_folder(spark, "run-store"))
+    rollback.start_store(store, stored, runs.replay_runs(feed, deliveries, stored, DEFAULT_RUN_TS).inserted)
+    if run_ids is None:
+        undone = rollback.session_runs(deliveries)
+    else:
+        undone = spark.createDataFrame([(run_id,) for run_id in run_ids], "run_id bigint")
+    return rollback.undo_runs(store, feed, deliveries, undone, DEFAULT_RUN_TS)
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------

@@ -8,11 +8,15 @@ from the symbol's last close.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.columns import round_half_even, trend_signal
 from marketbars.operators.cleaning import drop_missing, positive_close, prepare_bars
-from marketbars.operators.indicators import bar_window
+from marketbars.operators.indicators import bar_window, with_exact_price_mean
 from marketbars.schemas import KEY
 
 _DAY_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -105,6 +109,47 @@ def signal_backtest(adjusted: DataFrame, enriched: DataFrame) -> DataFrame:
     return traded(adjusted.select(*KEY, "adj_close").join(signals, list(KEY), "left"))
 
 
+def window_means(bars: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per cleaned bar, its rounded average close over each number of bars, as a map ``means``."""
+    for n in windows:
+        bars = with_exact_price_mean(bars, f"_mean_{n}", "close_price", n)
+    means = [part for n in windows for part in (F.lit(n), round_half_even(f"_mean_{n}", 2))]
+    return bars.select(*KEY, F.create_map(*means).alias("means"))
+
+
+def window_tuning(adjusted: DataFrame, bars: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Per calendar year and pair of windows, what trading on the pair's signals earned.
+
+    Each year of a symbol is traded on its own, while averages run on across
+    years.  Growths are geometric means over the year's symbols.  ``chosen``
+    marks the pair that had earned most in the year before, among those that
+    traded then; near-equal growths (1e-9) go to the shortest windows.
+    """
+    lengths = sorted(set(windows))
+    pairs = F.array(*(F.struct(F.lit(fast).alias("fast"), F.lit(slow).alias("slow")) for fast, slow in combinations(lengths, 2)))
+    # Shuffled by symbol before bars multiply by pair: the groups below hold a symbol each, so they need no further shuffle.
+    priced = adjusted.select(*KEY, "adj_close").join(window_means(bars, lengths), list(KEY)).repartition("symbol")
+    each = priced.select("*", F.year("trade_date").alias("year"), F.inline(pairs)).withColumn(
+        "signal", trend_signal(F.col("means")[F.col("fast")], F.col("means")[F.col("slow")])
+    )
+    pair = ("fast", "slow")
+    yearly = traded(each, ("symbol", "year", *pair)).groupBy("year", *pair).agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.sum("trades").alias("trades"),
+        F.exp(F.avg(F.ln("strategy_growth"))).alias("strategy_growth"),
+        F.exp(F.avg(F.ln("hold_growth"))).alias("hold_growth"),
+    )
+    # From here on there is one row per year and pair.
+    in_year = Window.partitionBy("year")
+    year_before = Window.partitionBy(*pair).orderBy("year").rangeBetween(-1, -1)
+    earned = F.when(F.col("trades") > 0, F.col("strategy_growth"))
+    best = yearly.withColumn("_highest", F.max(earned).over(in_year)).withColumn(
+        "_best", F.min(F.when(earned >= F.col("_highest") * (1 - 1e-9), F.struct(*pair))).over(in_year)
+    )
+    chosen = F.coalesce(F.max("_best").over(year_before) == F.struct(*pair), F.lit(False))
+    return best.withColumn("chosen", chosen).drop("_highest", "_best")
+
+
 def period_bars(days: DataFrame) -> DataFrame:
     """Weekly and monthly bars on one price scale, from the result of :func:`adjusted_days`.
 

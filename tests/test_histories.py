@@ -108,6 +108,51 @@ def test_signal_backtest(spark, root):
     assert_same(collected(jobs.signal_backtest(spark, root), "symbol"), expected)
 
 
+def traded_growth(rows):
+    """Positions opened, and the growth from them, on ``(adj_close, signal)`` rows in date order."""
+    opened, trades, growth = None, 0, 1.0
+    for (_, signal), (price, _) in zip(rows, rows[1:]):
+        if opened is None and signal == "BUY":
+            opened, trades = price, trades + 1
+        elif opened is not None and signal == "SELL":
+            growth, opened = growth * price / opened, None
+    return trades, growth * (rows[-1][0] / opened if opened else 1.0)
+
+
+def expected_tuning(root, windows):
+    adjusted, closes = expected_adjusted(root), defaultdict(list)
+    years, found = defaultdict(lambda: defaultdict(list)), {}
+    for row in plain.enriched(plain.table(root, "bar_feed")):
+        own = closes[row["symbol"]]
+        own.append(row["close_price"])
+        if row["trade_date"]:
+            means = [plain.mean(own[-n:], n, 2) for n in windows]
+            years[row["trade_date"].year][row["symbol"]].append((adjusted[row["symbol"], row["trade_date"]]["adj_close"], means))
+    geometric = lambda values: math.exp(sum(map(math.log, values)) / len(values))
+    for year, symbols in sorted(years.items()):
+        for i, fast in enumerate(windows):
+            for j, slow in list(enumerate(windows))[i + 1 :]:
+                state = lambda m: "NEUTRAL" if m[j] is None or m[i] == m[j] else "BUY" if m[i] > m[j] else "SELL"
+                results = [traded_growth([(price, state(means)) for price, means in rows]) for rows in symbols.values()]
+                found[year, fast, slow] = {
+                    "symbols": len(symbols), "trades": sum(trades for trades, _ in results), "chosen": False,
+                    "strategy_growth": geometric([growth for _, growth in results]),
+                    "hold_growth": geometric([rows[-1][0] / rows[0][0] for rows in symbols.values()]),
+                }
+    for year in years:
+        before = {key[1:]: row["strategy_growth"] for key, row in found.items() if key[0] == year - 1 and row["trades"]}
+        if before:
+            best = min(pair for pair, growth in before.items() if growth >= max(before.values()) * (1 - 1e-9))
+            found[year, *best]["chosen"] = True
+    return found
+
+
+def test_window_tuning(spark, root):
+    expected = expected_tuning(root, (5, 10, 20, 50, 100))
+    assert any(row["chosen"] for row in expected.values())
+    assert_same(collected(jobs.window_tuning(spark, root), "year", "fast", "slow"), expected)
+
+
 def test_backtest_of_a_position_opened_on_the_last_bar(spark):
     day = lambda n: dt.date(2025, 1, n)
     rows = [("A", day(1), 10.0, "BUY"), ("A", day(2), 20.0, "BUY"), ("B", day(1), 5.0, "SELL"), ("B", day(2), 6.0, "BUY"), ("C", day(1), 1.0, "BUY")]
