@@ -21,6 +21,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.storage import stored
+
 #: Families of licences and the wording of their usual notices, headers and titles.
 TEMPLATES = {
     "GPL": [
@@ -254,7 +256,9 @@ def file_licences(files: DataFrame) -> DataFrame:
     """
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     named = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    own = files.select("path", folder.alias("folder"), best_notice(F.coalesce("text", F.lit("")), named).alias("match"))
+    matches = files.select("path", folder.alias("folder"), best_notice(F.coalesce("text", F.lit("")), named).alias("match"))
+    # Read three times below; stored, so that every text is matched once.
+    own = stored(matches, "licence-matches")
     licensed = (
         own.where(F.col("match").isNotNull() & F.col("path").rlike(LICENCE_FILE))
         .groupBy(F.col("folder").alias("ancestor"))
