@@ -6,7 +6,7 @@ import datetime as dt
 
 from marketbars.functions.params import DEFAULT_RUN_TS
 from marketbars.operators import loading
-from marketbars.plans.runs import replay_runs
+from marketbars.plans.runs import raw_bars_with, replay_runs
 from marketbars.schemas import DELIVERY_SCHEMA, FEED_SCHEMA
 
 NOON = dt.datetime(2025, 1, 10, 5, tzinfo=dt.timezone.utc)
@@ -41,6 +41,13 @@ def test_replay_keeps_only_bars_that_can_be_inserted_or_fail_a_run(spark):
     assert sorted((row["run_id"], row["trade_date"].day) for row in kept.collect()) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_batches_are_cleaned_checked_and_compared_after_one_shuffle(spark):
+    rows = landed(spark, [(1, 1, 1, 5.0, 10)])
+    enriched = loading.enrich_batches(raw_bars_with(rows, "delivery_id"), DEFAULT_RUN_TS, ["delivery_id"])
+    compared = loading.with_broken_rules(enriched, "delivery_id").groupBy("symbol", "trade_date").count()
+    assert plan(compared).count("Exchange ") == 1
+
+
 def test_unseen_bars_and_undated_keys(spark):
     schema = "symbol string, trade_date date"
     first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
