@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import exchange_date, trade_date_from_text
@@ -17,18 +20,29 @@ def _count_if(cond) -> F.Column:
 def delivery_audit(feed: DataFrame) -> DataFrame:
     """Per fetch: rows landed, replays, and rows carrying each kind of defect.
 
-    A fetch holds at most the covered history of one ticker (plus replays),
-    so every group is bounded.
+    Rows are shuffled by fetch as they are and sorted there once, so that both
+    distinct counts are counts of changes from the row before.  Copies of a
+    landed row share its ``ingest_seq`` and so its date.
     """
     close, volume = F.col("Close"), F.col("Volume")
-    return feed.groupBy("delivery_id").agg(
+    defects = {
+        "missing_close": close.isNull() | F.isnan(close),
+        "nonpositive_close": close <= 0,
+        "missing_volume": volume.isNull(),
+        "negative_volume": volume < 0,
+    }
+    # One number for all defects keeps the sorted rows short.
+    bits = [F.when(defect, 1 << i).otherwise(0) for i, defect in enumerate(defects.values())]
+    rows = feed.select("delivery_id", "ingest_seq", trade_date_from_text("Date").alias("_date"), reduce(add, bits).alias("_defects"))
+    landed = Window.partitionBy("delivery_id").orderBy("_date", "ingest_seq")
+    same_date = F.lag("_date").over(landed).eqNullSafe(F.col("_date"))
+    same_row = same_date & F.lag("ingest_seq").over(landed).eqNullSafe(F.col("ingest_seq"))
+    compared = rows.repartition("delivery_id").withColumns({"_same_date": same_date, "_same_row": same_row})
+    return compared.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct("ingest_seq")).alias("replayed"),
-        _count_if(close.isNull() | F.isnan(close)).alias("missing_close"),
-        _count_if(close <= 0).alias("nonpositive_close"),
-        _count_if(volume.isNull()).alias("missing_volume"),
-        _count_if(volume < 0).alias("negative_volume"),
-        F.count_distinct(trade_date_from_text("Date")).alias("dates"),
+        F.count_if("_same_row").alias("replayed"),
+        *(F.count_if(F.col("_defects").bitwiseAND(1 << i) != 0).alias(name) for i, name in enumerate(defects)),
+        F.count_if(F.col("_date").isNotNull() & ~F.col("_same_date")).alias("dates"),
     )
 
 

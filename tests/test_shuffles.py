@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from marketbars.functions.params import DEFAULT_RUN_TS
-from marketbars.operators import loading
+from marketbars.operators import loading, monitoring
 from marketbars.plans.runs import raw_bars_with, replay_runs
 from marketbars.schemas import DELIVERY_SCHEMA, FEED_SCHEMA
 
@@ -64,3 +64,11 @@ def test_repeated_keys_of_a_batch(spark):
     found = loading.batch_failures(loading.with_broken_rules(bars, "batch"), "batch")
     counts = ("batch", "close_violations", "volume_violations", "unique_violations", "passed")
     assert sorted(tuple(row[name] for name in counts) for row in found.collect()) == [(1, 0, 0, 3, False), (2, 1, 1, 0, False)]
+
+
+def test_audit_sorts_each_landed_row_once(spark):
+    nan = float("nan")
+    rows = [(1, 1, 1, 5.0, 10), (1, 1, 1, 5.0, 10), (2, 1, 1, nan, None), (3, 1, 2, 0.0, -1), (4, 1, None, None, 1), (4, 1, None, None, 1), (5, 2, None, 5.0, 0)]
+    audit = monitoring.delivery_audit(landed(spark, rows))
+    assert sorted(map(tuple, audit.collect())) == [(1, 6, 2, 3, 1, 1, 1, 2), (2, 1, 0, 0, 0, 0, 0, 0)]
+    assert "Expand" not in plan(audit) and plan(audit).count("Exchange ") == 1
