@@ -15,52 +15,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import round_half_even, trend_signal
-from marketbars.operators.cleaning import drop_missing, positive_close, prepare_bars
+from marketbars.operators.cleaning import drop_missing, first_landed, positive_close, prepare_bars
 from marketbars.operators.indicators import bar_window, with_exact_price_mean
 from marketbars.schemas import KEY
 
 _DAY_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 
-def fetched_bars(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def fetched_bars(feed: DataFrame, deliveries: DataFrame, values: Sequence[str] = _DAY_VALUES) -> DataFrame:
     """One valid, dated bar per fetch, symbol and date, with the date and close that follow it in its fetch.
 
-    The fetch's age is in ``fetched``: its request time, then its id.  Where
+    The fetch's age is in ``requested_at``, then ``delivery_id``.  Where
     a fetch repeats a bar, the first landed row counts.  A fetch holds one
-    ticker's history, so the shuffle by fetch gives small, even groups.
+    ticker's history, so the shuffle by fetch gives small, even groups, and
+    one sort there serves every step.
     """
     valid = positive_close(drop_missing(prepare_bars(feed, keep=["delivery_id"]))).where("trade_date IS NOT NULL")
-    once = (
-        valid.repartition("delivery_id")
-        .groupBy("delivery_id", *KEY)
-        .agg(*(F.min_by(name, "ingest_seq").alias(name) for name in _DAY_VALUES))
-    )
-    in_fetch = Window.partitionBy("delivery_id", "symbol").orderBy("trade_date")
-    requests = deliveries.select("delivery_id", "requested_at")
+    rows = valid.select("delivery_id", "ingest_seq", *KEY, *values).repartition("delivery_id")
+    fetch = ["delivery_id", "symbol"]
+    in_fetch = Window.partitionBy(*fetch).orderBy(F.col("trade_date").asc_nulls_last())
     return (
-        once.withColumns({f"next_{name}": F.lead(name).over(in_fetch) for name in ("trade_date", "close_price")})
-        .join(requests, "delivery_id", "left")
-        .withColumn("fetched", F.struct("requested_at", "delivery_id"))
+        first_landed(rows, fetch)
+        .withColumns({f"next_{name}": F.lead(name).over(in_fetch) for name in ("trade_date", "close_price")})
+        .join(deliveries.select("delivery_id", "requested_at"), "delivery_id", "left")
     )
 
 
-def adjusted_days(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def adjusted_days(feed: DataFrame, deliveries: DataFrame, values: Sequence[str] = _DAY_VALUES) -> DataFrame:
     """Each symbol's bars from the newest fetch that holds them, with ``adj_close`` on one scale.
 
     On the last date ``adj_close`` is the close.  Going back, it follows the
     ratio of both closes in the newest fetch with both dates, or of the two
-    closes shown where no fetch has both.
+    closes shown where no fetch has both.  ``values`` names the landed values
+    to return, ``close_price`` among them.
     """
-    fetched = fetched_bars(feed, deliveries)
+    # Shuffled by bar at once: combining before would sort every row and merge few, as a fetch holds a bar once.
+    fetched = fetched_bars(feed, deliveries, values).repartition(*KEY)
     # By bar and following date: whichever following date turns out to be the symbol's next one, its newest ratio is known.
     pairs = fetched.groupBy(*KEY, "next_trade_date").agg(
-        F.max(F.struct("fetched", *_DAY_VALUES, "next_close_price")).alias("newest")
+        F.max(F.struct("requested_at", "delivery_id", *values, "next_close_price")).alias("newest")
     )
     days = pairs.groupBy(*KEY).agg(
         F.max("newest").alias("day"),
         F.collect_list(F.struct("next_trade_date", "newest.close_price", "newest.next_close_price")).alias("pairs"),
     )
-    days = days.select(*KEY, *(F.col(f"day.{name}").alias(name) for name in _DAY_VALUES), "pairs").withColumns(
+    days = days.select(*KEY, *(F.col(f"day.{name}").alias(name) for name in values), "pairs").withColumns(
         {f"following_{name}": F.lead(name).over(bar_window()) for name in ("trade_date", "close_price")}
     )
     held = F.filter("pairs", lambda pair: pair["next_trade_date"] == F.col("following_trade_date"))
@@ -70,12 +69,12 @@ def adjusted_days(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.col("close_price"),
     )
     backwards = Window.partitionBy("symbol").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumn("_ratio", ratio).select(*KEY, *_DAY_VALUES, F.product("_ratio").over(backwards).alias("adj_close"))
+    return days.withColumn("_ratio", ratio).select(*KEY, *values, F.product("_ratio").over(backwards).alias("adj_close"))
 
 
 def adjusted_history(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``close_price`` as last fetched and ``adj_close`` on one scale for every symbol and date."""
-    return adjusted_days(feed, deliveries).select(*KEY, "close_price", "adj_close")
+    return adjusted_days(feed, deliveries, ["close_price"]).select(*KEY, "close_price", "adj_close")
 
 
 def traded(bars: DataFrame, group: tuple[str, ...] = ("symbol",)) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from marketbars.functions.params import DEFAULT_RUN_TS
-from marketbars.operators import loading, monitoring
+from marketbars.operators import adjustment, loading, monitoring
 from marketbars.plans.runs import raw_bars_with, replay_runs
 from marketbars.schemas import DELIVERY_SCHEMA, FEED_SCHEMA
 
@@ -72,3 +74,21 @@ def test_audit_sorts_each_landed_row_once(spark):
     audit = monitoring.delivery_audit(landed(spark, rows))
     assert sorted(map(tuple, audit.collect())) == [(1, 6, 2, 3, 1, 1, 1, 2), (2, 1, 0, 0, 0, 0, 0, 0)]
     assert "Expand" not in plan(audit) and plan(audit).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("values", [["close_price"], ["open_price", "high_price", "low_price", "close_price", "volume"]])
+def test_fetched_bars_are_sorted_once(spark, values):
+    feed = landed(spark, [(1, 1, 1, 5.0, 10), (2, 1, 1, 6.0, 10), (3, 1, 2, 7.0, 10), (4, 2, 2, 3.5, 10)])
+    fetched = adjustment.fetched_bars(feed, fetches(spark, {1: 1, 2: 1}), values)
+    found = sorted((row["delivery_id"], row["trade_date"].day, row["close_price"], row["next_close_price"]) for row in fetched.collect())
+    assert found == [(1, 1, 5.0, 7.0), (1, 2, 7.0, None), (2, 2, 3.5, None)]
+    # One sort of the bars and, for the join, one of the fetches.
+    assert plan(fetched).count("Sort [") == 2 and "Aggregate" not in plan(fetched)
+
+
+def test_adjusted_days_combine_no_rows_before_their_shuffle(spark):
+    feed = landed(spark, [(1, 1, 1, 10.0, 10), (2, 1, 2, 12.0, 10), (3, 2, 2, 6.0, 10)])
+    days = adjustment.adjusted_days(feed, fetches(spark, {1: 1, 2: 1}))
+    assert sorted((row["trade_date"].day, row["close_price"], row["adj_close"]) for row in days.collect()) == [(1, 10.0, 5.0), (2, 6.0, 6.0)]
+    below = plan(days).rsplit("Exchange hashpartitioning(symbol#", 1)[1]
+    assert "Aggregate" not in below
