@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from marketbars import jobs
 from marketbars.functions.params import DEFAULT_RUN_TS
 from marketbars.operators import adjustment, loading, monitoring
 from marketbars.plans.runs import raw_bars_with, replay_runs
@@ -92,3 +93,8 @@ def test_adjusted_days_combine_no_rows_before_their_shuffle(spark):
     assert sorted((row["trade_date"].day, row["close_price"], row["adj_close"]) for row in days.collect()) == [(1, 10.0, 5.0), (2, 6.0, 6.0)]
     below = plan(days).rsplit("Exchange hashpartitioning(symbol#", 1)[1]
     assert "Aggregate" not in below
+
+
+def test_period_bars_combine_no_fetched_rows_before_their_shuffle(spark, small):
+    below = plan(jobs.period_bars(spark, small)).rsplit("Exchange hashpartitioning(symbol#", 1)[1]
+    assert "Aggregate" not in below
