@@ -98,3 +98,8 @@ def test_adjusted_days_combine_no_rows_before_their_shuffle(spark):
 def test_period_bars_combine_no_fetched_rows_before_their_shuffle(spark, small):
     below = plan(jobs.period_bars(spark, small)).rsplit("Exchange hashpartitioning(symbol#", 1)[1]
     assert "Aggregate" not in below
+
+
+def test_backtest_carries_no_values_that_it_does_not_trade_on(spark, small):
+    read = plan(jobs.signal_backtest(spark, small))
+    assert "Close" in read and "High" not in read
