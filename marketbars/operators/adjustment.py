@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.columns import round_half_even, trend_signal
@@ -77,31 +77,49 @@ def adjusted_history(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return adjusted_days(feed, deliveries, ["close_price"]).select(*KEY, "close_price", "adj_close")
 
 
-def traded(bars: DataFrame, group: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """What following each group's signals would have earned against holding.
+def traded_signals(bars: DataFrame, group: Sequence[str], signals: Sequence[str]) -> DataFrame:
+    """What following each signal would have earned in each group against holding.
 
-    ``bars`` has ``trade_date``, ``adj_close`` and ``signal``.  A signal acts
-    at the next bar: BUY opens a position if none is open, SELL closes it, and
-    the last bar closes what is left.  So a position is open after a bar if the
-    last BUY or SELL before that bar is a BUY.
+    ``bars`` has ``trade_date``, ``adj_close`` and the columns ``signals``.  A
+    signal acts at the next bar: BUY opens a position if none is open, SELL
+    closes it, and the last bar closes what is left.  So a position is open
+    after a bar if the last BUY or SELL before that bar is a BUY.
+
+    Each signal column is traded alone and gives a struct of its name with
+    ``trades``, ``bars_held`` and ``strategy_growth``.  One sort of the bars
+    serves them all.
     """
     by_date = Window.partitionBy(*group).orderBy("trade_date")
     before = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    acting = F.last(F.when(F.col("signal").isin("BUY", "SELL"), F.col("signal")), ignorenulls=True).over(before)
-    states = bars.withColumn("_open", F.coalesce(acting == "BUY", F.lit(False)))
-    steps = states.withColumns(
-        {"_held": F.coalesce(F.lag("_open").over(by_date), F.lit(False)), "_previous": F.lag("adj_close").over(by_date)}
-    )
-    growth = F.when(F.col("_held"), F.col("adj_close") / F.col("_previous")).otherwise(1.0)
+
+    def is_open(signal: str) -> Column:
+        acting = F.last(F.when(F.col(signal).isin("BUY", "SELL"), F.col(signal)), ignorenulls=True).over(before)
+        return F.coalesce(acting == "BUY", F.lit(False))
+
+    states = bars.withColumns({f"_open_{name}": is_open(name) for name in signals})
+    held = {f"_held_{name}": F.coalesce(F.lag(f"_open_{name}").over(by_date), F.lit(False)) for name in signals}
+    steps = states.withColumns({**held, "_previous": F.lag("adj_close").over(by_date)})
+
+    def earned(signal: str) -> Column:
+        opened, holding = F.col(f"_open_{signal}"), F.col(f"_held_{signal}")
+        return F.struct(
+            F.count_if(opened & ~holding).alias("trades"),
+            F.count_if(holding).alias("bars_held"),
+            F.product(F.when(holding, F.col("adj_close") / F.col("_previous")).otherwise(1.0)).alias("strategy_growth"),
+        ).alias(signal)
+
     return steps.groupBy(*group).agg(
         F.count(F.lit(1)).alias("bars"),
-        F.count_if(F.col("_open") & ~F.col("_held")).alias("trades"),
-        F.count_if("_held").alias("bars_held"),
-        F.product(growth).alias("strategy_growth"),
+        *map(earned, signals),
         (F.max_by("adj_close", "trade_date") / F.min_by("adj_close", "trade_date")).alias("hold_growth"),
     )
 
 
+def traded(bars: DataFrame) -> DataFrame:
+    """Per symbol, what following the column ``signal`` would have earned against holding."""
+    return traded_signals(bars, ["symbol"], ["signal"]).select("symbol", "bars", "signal.*", "hold_growth")
+
+
 def signal_backtest(adjusted: DataFrame, enriched: DataFrame) -> DataFrame:
     """Per symbol, the growth from trading on the trend signal and from holding, on adjusted prices."""
     signals = enriched.select(*KEY, "signal")
@@ -125,14 +143,19 @@ def window_tuning(adjusted: DataFrame, bars: DataFrame, windows: Sequence[int])
     traded then; near-equal growths (1e-9) go to the shortest windows.
     """
     lengths = sorted(set(windows))
-    pairs = F.array(*(F.struct(F.lit(fast).alias("fast"), F.lit(slow).alias("slow")) for fast, slow in combinations(lengths, 2)))
-    # Shuffled by symbol before bars multiply by pair: the groups below hold a symbol each, so they need no further shuffle.
-    priced = adjusted.select(*KEY, "adj_close").join(window_means(bars, lengths), list(KEY)).repartition("symbol")
-    each = priced.select("*", F.year("trade_date").alias("year"), F.inline(pairs)).withColumn(
-        "signal", trend_signal(F.col("means")[F.col("fast")], F.col("means")[F.col("slow")])
+    signals = {f"signal_{fast}_{slow}": (fast, slow) for fast, slow in combinations(lengths, 2)}
+    priced = adjusted.select(*KEY, "adj_close").join(window_means(bars, lengths), list(KEY))
+    followed = priced.select(
+        *KEY, "adj_close", F.year("trade_date").alias("year"),
+        *(trend_signal(F.col("means")[fast], F.col("means")[slow]).alias(name) for name, (fast, slow) in signals.items()),
+    )
+    # Rows multiply by pair only once each year of a symbol is a single row.
+    years = traded_signals(followed, ["symbol", "year"], list(signals))
+    pairs = F.array(
+        *(F.struct(F.lit(fast).alias("fast"), F.lit(slow).alias("slow"), f"{name}.trades", f"{name}.strategy_growth") for name, (fast, slow) in signals.items())
     )
     pair = ("fast", "slow")
-    yearly = traded(each, ("symbol", "year", *pair)).groupBy("year", *pair).agg(
+    yearly = years.select("year", "hold_growth", F.inline(pairs)).groupBy("year", *pair).agg(
         F.count(F.lit(1)).alias("symbols"),
         F.sum("trades").alias("trades"),
         F.exp(F.avg(F.ln("strategy_growth"))).alias("strategy_growth"),

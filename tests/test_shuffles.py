@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -103,3 +104,9 @@ def test_period_bars_combine_no_fetched_rows_before_their_shuffle(spark, small):
 def test_backtest_carries_no_values_that_it_does_not_trade_on(spark, small):
     read = plan(jobs.signal_backtest(spark, small))
     assert "Close" in read and "High" not in read
+
+
+def test_pairs_of_averages_share_the_sorted_bars(spark, small):
+    below = plan(jobs.window_tuning(spark, small)).rsplit("Generate ", 1)[1]
+    # Each year of a symbol is one row before rows multiply by pair.
+    assert re.search(r"Aggregate\(keys=\[symbol#\d+, year#\d+\]", below)
